@@ -103,3 +103,65 @@ def eligible_drivers(results: DataFrame, min_races: int = 5) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("races"))
         .where(F.col("races") >= min_races)
     )
+
+
+# DuckDB statements of what these operators return, used to test them.
+
+
+def _num_sql(col: str) -> str:
+    stripped = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_full_match({stripped}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+        f"THEN CAST({stripped} AS DOUBLE) END"
+    )
+
+
+COERCE_RESULTS_SQL = f"""
+SELECT series, season, round, race_name, circuit, date, country, {_num_sql('position')} AS position,
+       driver_id, driver_name, constructor_id, constructor_name, {_num_sql('grid')} AS grid,
+       {_num_sql('laps')} AS laps, status, coalesce({_num_sql('points')}, 0) AS points,
+       {_num_sql('fastest_lap_rank')} AS fastest_lap_rank, fastest_lap_time, ingested_at
+FROM race_results
+"""
+
+# The current typed results as a view named R, to prefix other statements.
+CURRENT_RESULTS_CTE = f"""
+WITH landed AS (
+  SELECT * FROM race_results
+  QUALIFY row_number() OVER (PARTITION BY series, season, round, driver_id ORDER BY ingested_at DESC) = 1
+), R AS (
+  SELECT series, season, round, race_name, circuit, date, country, {_num_sql('position')} AS position,
+         driver_id, driver_name, constructor_id, constructor_name, {_num_sql('grid')} AS grid,
+         {_num_sql('laps')} AS laps, status, coalesce({_num_sql('points')}, 0) AS points,
+         {_num_sql('fastest_lap_rank')} AS fastest_lap_rank, fastest_lap_time
+  FROM landed
+)
+"""
+
+OUTCOME_FLAGS_SQL = CURRENT_RESULTS_CTE + """
+SELECT series, season, round, driver_id,
+       CASE WHEN position = 1 THEN 1 ELSE 0 END AS is_win,
+       CASE WHEN position <= 3 THEN 1 ELSE 0 END AS is_podium
+FROM R
+"""
+
+DNF_FLAG_SQL = CURRENT_RESULTS_CTE + """
+SELECT series, season, round, driver_id,
+       CASE WHEN lower(status) LIKE '%retired%' OR lower(status) LIKE '%accident%'
+                 OR lower(status) LIKE '%collision%' THEN 1 ELSE 0 END AS is_dnf
+FROM R
+"""
+
+POSITIONS_GAINED_SQL = CURRENT_RESULTS_CTE + """
+SELECT series, season, round, driver_id, coalesce(grid - position, 0) AS positions_gained FROM R
+"""
+
+CALENDAR_FEATURES_SQL = CURRENT_RESULTS_CTE + """
+SELECT series, season, round, driver_id, CAST(weekofyear(date) AS INT) AS week_of_year,
+       CAST(month(date) AS INT) AS month
+FROM R
+"""
+
+ELIGIBLE_DRIVERS_SQL = CURRENT_RESULTS_CTE + """
+SELECT driver_id, count(*) AS races FROM R GROUP BY driver_id HAVING count(*) >= 5
+"""

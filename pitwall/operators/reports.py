@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.text import fixed_decimals
 from pitwall.operators import windows
-from pitwall.operators.cleaning import dnf_expr, podium_flag, win_flag
+from pitwall.operators.cleaning import CURRENT_RESULTS_CTE, dnf_expr, podium_flag, win_flag
 from pitwall.schemas import RESULT_KEY
 
 
@@ -214,3 +214,147 @@ def form_report(statistics: DataFrame, form: DataFrame, better_lower: bool = Tru
         text.alias("delta_text"),
         F.when(F.col("delta").isNotNull(), better).alias("is_better"),
     )
+
+
+# DuckDB statements of what these operators return on the current results, used to test them.
+
+_H = "PARTITION BY driver_id ORDER BY season, round, series"
+
+DRIVER_LATEST_FORM_SQL = CURRENT_RESULTS_CTE + f"""
+, F AS (
+  SELECT driver_id, series, season, round,
+         CAST(row_number() OVER ({_H}) - 1 AS INT) AS race_index,
+         count(*) OVER (PARTITION BY driver_id) AS n,
+         CAST(count(*) FILTER (WHERE position = 1) OVER ({_H} ROWS UNBOUNDED PRECEDING) AS INT) AS career_wins,
+         CAST(count(*) FILTER (WHERE position <= 3) OVER ({_H} ROWS UNBOUNDED PRECEDING) AS INT) AS career_podiums,
+         sum(points) OVER ({_H} ROWS UNBOUNDED PRECEDING) AS career_points,
+         avg(position) OVER ({_H} ROWS 4 PRECEDING) AS rolling_avg_position_5,
+         avg(points) OVER ({_H} ROWS 4 PRECEDING) AS rolling_avg_points_5,
+         CASE WHEN position = 1 THEN 1 ELSE 0 END AS is_win,
+         CASE WHEN position <= 3 THEN 1 ELSE 0 END AS is_podium
+  FROM R
+), L AS (
+  SELECT *,
+    (SELECT count(*) FROM F AS g WHERE g.driver_id = f.driver_id AND g.race_index <= f.race_index
+       AND g.race_index > coalesce((SELECT max(h.race_index) FROM F AS h
+                                    WHERE h.driver_id = f.driver_id AND h.is_win = 0), -1)) AS w_run,
+    (SELECT count(*) FROM F AS g WHERE g.driver_id = f.driver_id AND g.race_index <= f.race_index
+       AND g.race_index > coalesce((SELECT max(h.race_index) FROM F AS h
+                                    WHERE h.driver_id = f.driver_id AND h.is_podium = 0), -1)) AS p_run
+  FROM F AS f WHERE race_index = n - 1
+)
+SELECT driver_id, series, season, round, race_index, career_wins, career_podiums, career_points,
+       rolling_avg_position_5, rolling_avg_points_5,
+       CAST(CASE WHEN is_win = 1 THEN w_run ELSE 0 END AS INT) AS winning_streak,
+       CAST(CASE WHEN is_podium = 1 THEN p_run ELSE 0 END AS INT) AS podium_streak
+FROM L
+"""
+
+DRIVER_STATISTICS_SQL = CURRENT_RESULTS_CTE + """
+SELECT driver_id, count(*) AS total_races, sum(points) AS total_points, avg(position) AS avg_position,
+       median(position) AS median_position, count(*) FILTER (WHERE position = 1) AS wins,
+       count(*) FILTER (WHERE position <= 3) AS podiums, count(*) FILTER (WHERE position <= 5) AS top_5,
+       sum(points) / count(*) AS points_per_race, min(position) AS best_finish, max(position) AS worst_finish,
+       count(*) FILTER (WHERE regexp_matches(status, '(?i)(retired|accident|collision)')) AS dnfs,
+       CASE WHEN count(position) = 0 THEN NULL WHEN count(position) = 1 THEN 0.0 ELSE stddev_samp(position) END
+         AS consistency,
+       count(*) FILTER (WHERE position = 1) / count(*) AS win_rate,
+       count(*) FILTER (WHERE position <= 3) / count(*) AS podium_rate
+FROM R GROUP BY driver_id
+"""
+
+RECENT_FORM_SQL = CURRENT_RESULTS_CTE + """
+, W AS (
+  SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY season DESC, round DESC, series DESC) AS back
+  FROM R QUALIFY back <= 5
+)
+SELECT driver_id, avg(position) AS avg_position, avg(points) AS avg_points, sum(points) AS total_points,
+       min(position) AS best_position,
+       CASE WHEN count(*) < 2 THEN 'unknown'
+            WHEN arg_min_null(position, back) < arg_max_null(position, back) THEN 'improving'
+            ELSE 'declining' END AS trend
+FROM W GROUP BY driver_id
+"""
+
+SEASON_COUNTS_SQL = CURRENT_RESULTS_CTE + """
+SELECT series, season, count(DISTINCT round) AS total_races, count(DISTINCT driver_id) AS drivers,
+       count(DISTINCT constructor_id) AS constructors
+FROM R GROUP BY series, season
+"""
+
+SEASON_CHAMPIONS_SQL = CURRENT_RESULTS_CTE + """
+, D AS (
+  SELECT series, season, driver_id AS champion, sum(points) AS champion_points FROM R
+  GROUP BY series, season, driver_id QUALIFY row_number() OVER (PARTITION BY series, season ORDER BY sum(points) DESC, driver_id) = 1
+), T AS (
+  SELECT series, season, constructor_id AS constructor_champion, sum(points) AS constructor_points FROM R
+  GROUP BY series, season, constructor_id QUALIFY row_number() OVER (PARTITION BY series, season ORDER BY sum(points) DESC, constructor_id) = 1
+)
+SELECT D.series, D.season, champion, champion_points, constructor_champion, constructor_points
+FROM D JOIN T USING (series, season)
+"""
+
+POSITION_HISTOGRAM_SQL = CURRENT_RESULTS_CTE + """
+, P AS (
+  SELECT driver_id, position, min(position) OVER (PARTITION BY driver_id) AS lo,
+         max(position) OVER (PARTITION BY driver_id) AS hi
+  FROM R WHERE position IS NOT NULL
+), B AS (
+  SELECT *, CASE WHEN lo = hi THEN 1 ELSE least(20, CAST(floor((position - lo) * 20 / (hi - lo)) AS INT) + 1) END AS bin
+  FROM P
+)
+SELECT driver_id, CAST(bin AS INT) AS bin, lo + (bin - 1) * (hi - lo) / 20 AS bin_start,
+       lo + bin * (hi - lo) / 20 AS bin_end, count(*) AS count
+FROM B GROUP BY driver_id, bin, lo, hi
+"""
+
+POINTS_PROGRESSION_SQL = CURRENT_RESULTS_CTE + """
+, C AS (
+  SELECT series, season, driver_id, round, driver_name,
+         sum(points) OVER (PARTITION BY series, season, driver_id ORDER BY round) AS cumulative_points
+  FROM R
+), T AS (
+  SELECT series, season, driver_id, max(cumulative_points) AS best, arg_min(driver_name, round) AS label
+  FROM C GROUP BY ALL
+), K AS (
+  SELECT *, row_number() OVER (PARTITION BY series, season ORDER BY best DESC, driver_id) AS rank FROM T
+)
+SELECT C.series, C.season, C.driver_id, C.round, C.cumulative_points, CAST(K.rank AS INT) AS rank, K.label
+FROM C JOIN K USING (series, season, driver_id) WHERE K.rank <= 5
+"""
+
+# The two drivers compared are those with the most results (ties to the smallest id).
+COMPARE_DRIVERS_SQL = CURRENT_RESULTS_CTE + """
+, P AS (
+  SELECT driver_id, row_number() OVER (ORDER BY count(*) DESC, driver_id) AS k FROM R GROUP BY driver_id
+)
+SELECT series, season, round,
+       max(points) FILTER (WHERE driver_id = (SELECT driver_id FROM P WHERE k = 1)) AS value_a,
+       max(points) FILTER (WHERE driver_id = (SELECT driver_id FROM P WHERE k = 2)) AS value_b
+FROM R WHERE driver_id IN (SELECT driver_id FROM P WHERE k <= 2)
+GROUP BY series, season, round
+"""
+
+GRID_VS_FINISH_SQL = CURRENT_RESULTS_CTE + """
+SELECT series, season, round, driver_id, grid, position, points,
+       greatest((SELECT max(grid) FROM R), (SELECT max(position) FROM R)) AS max_rank
+FROM R
+"""
+
+FORM_REPORT_SQL = CURRENT_RESULTS_CTE + """
+, S AS (
+  SELECT driver_id, count(*) FILTER (WHERE position = 1) / count(*) AS win_rate,
+         count(*) FILTER (WHERE position <= 3) / count(*) AS podium_rate, avg(position) AS career
+  FROM R GROUP BY driver_id
+), W AS (
+  SELECT driver_id, avg(position) AS recent FROM (
+    SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY season DESC, round DESC, series DESC) AS back FROM R
+  ) WHERE back <= 5 GROUP BY driver_id
+), D AS (SELECT S.*, recent - career AS delta FROM S JOIN W USING (driver_id))
+SELECT driver_id, printf('%.1f', win_rate * 100) || '%' AS win_rate_pct,
+       printf('%.1f', podium_rate * 100) || '%' AS podium_rate_pct, delta,
+       CASE WHEN delta = 0 THEN '→ 0' WHEN delta > 0 THEN '↑ ' || printf('%.1f', abs(delta))
+            WHEN delta < 0 THEN '↓ ' || printf('%.1f', abs(delta)) END AS delta_text,
+       CASE WHEN delta IS NULL THEN NULL ELSE delta < 0 END AS is_better
+FROM D
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitwall.operators.cleaning import dnf_expr, podium_flag, win_flag
+from pitwall.operators.cleaning import CURRENT_RESULTS_CTE, dnf_expr, podium_flag, win_flag
 from pitwall.schemas import HISTORY_ORDER, RESULT_KEY
 
 UNBOUNDED = Window.unboundedPreceding
@@ -241,3 +241,129 @@ def performance_timeline(results: DataFrame, metric: str = "points", min_races:
         F.col(metric).cast("double").alias("value"),
         F.when(enough, F.avg(metric).over(last_rows(5))).alias("moving_avg_5"),
     )
+
+
+# DuckDB statements of what these operators return on the current results, used to test them.
+
+_H = "PARTITION BY driver_id ORDER BY season, round, series"
+
+RACE_INDEX_SQL = CURRENT_RESULTS_CTE + f"""
+SELECT series, season, round, driver_id, CAST(row_number() OVER ({_H}) - 1 AS INT) AS race_index,
+       CAST(row_number() OVER ({_H}) - 1 AS INT) AS career_races
+FROM R
+"""
+
+CAREER_TOTALS_SQL = CURRENT_RESULTS_CTE + f"""
+SELECT series, season, round, driver_id,
+       CAST(count(*) FILTER (WHERE position = 1) OVER ({_H} ROWS UNBOUNDED PRECEDING) AS INT) AS career_wins,
+       CAST(count(*) FILTER (WHERE position <= 3) OVER ({_H} ROWS UNBOUNDED PRECEDING) AS INT) AS career_podiums,
+       sum(points) OVER ({_H} ROWS UNBOUNDED PRECEDING) AS career_points
+FROM R
+"""
+
+DRIVER_EXPERIENCE_SQL = CURRENT_RESULTS_CTE + """
+SELECT series, season, round, driver_id, min(date) OVER (PARTITION BY driver_id) AS first_race_date,
+       (date - min(date) OVER (PARTITION BY driver_id)) / 365.25 AS driver_experience_years
+FROM R
+"""
+
+ROLLING_MEANS_SQL = CURRENT_RESULTS_CTE + f"""
+SELECT series, season, round, driver_id,
+       avg(position) OVER ({_H} ROWS 4 PRECEDING) AS rolling_avg_position_5,
+       avg(position) OVER ({_H} ROWS 9 PRECEDING) AS rolling_avg_position_10,
+       avg(points) OVER ({_H} ROWS 4 PRECEDING) AS rolling_avg_points_5,
+       avg(points) OVER ({_H} ROWS 9 PRECEDING) AS rolling_avg_points_10
+FROM R
+"""
+
+ROLLING_CONSISTENCY_SQL = CURRENT_RESULTS_CTE + f"""
+SELECT series, season, round, driver_id, stddev_samp(position) OVER ({_H} ROWS 4 PRECEDING) AS rolling_std_position_5
+FROM R
+"""
+
+ROLLING_BEST_SQL = CURRENT_RESULTS_CTE + f"""
+SELECT series, season, round, driver_id, min(position) OVER ({_H} ROWS 4 PRECEDING) AS rolling_best_position_5
+FROM R
+"""
+
+TEAM_ROLLING_POINTS_SQL = CURRENT_RESULTS_CTE + """
+SELECT series, season, round, driver_id,
+       avg(points) OVER (PARTITION BY series, constructor_id, season ORDER BY round, driver_id ROWS 4 PRECEDING)
+         AS constructor_rolling_points_5
+FROM R
+"""
+
+TEAM_RACE_AVERAGE_SQL = CURRENT_RESULTS_CTE + """
+SELECT series, season, round, driver_id,
+       avg(points) OVER (PARTITION BY series, season, round, constructor_id) AS constructor_avg_points
+FROM R
+"""
+
+DRIVER_CIRCUIT_HISTORY_SQL = CURRENT_RESULTS_CTE + """
+SELECT series, season, round, driver_id,
+       avg(position) OVER (PARTITION BY driver_id, circuit) AS driver_circuit_avg_pos,
+       min(position) OVER (PARTITION BY driver_id, circuit) AS driver_circuit_best_pos,
+       avg(points) OVER (PARTITION BY driver_id, circuit) AS driver_circuit_avg_points
+FROM R
+"""
+
+ENCODE_CIRCUIT_SQL = CURRENT_RESULTS_CTE + """
+SELECT circuit, CAST(dense_rank() OVER (ORDER BY circuit) - 1 AS INT) AS circuit_encoded
+FROM (SELECT DISTINCT circuit FROM R WHERE circuit IS NOT NULL)
+"""
+
+DAYS_SINCE_LAST_RACE_SQL = CURRENT_RESULTS_CTE + """
+SELECT series, season, round, driver_id,
+       CAST(coalesce(date - lag(date) OVER (PARTITION BY driver_id ORDER BY date, season, round, series), 14) AS INT)
+         AS days_since_last_race
+FROM R
+"""
+
+POSITION_CHANGE_SQL = CURRENT_RESULTS_CTE + f"""
+SELECT series, season, round, driver_id, lag(position) OVER ({_H}) AS prev_race_position,
+       lag(position) OVER ({_H}) - position AS position_change_from_prev
+FROM R
+"""
+
+RECENT_POINTS_SQL = CURRENT_RESULTS_CTE + f"""
+SELECT series, season, round, driver_id, sum(points) OVER ({_H} ROWS 2 PRECEDING) AS form_last_3_races FROM R
+"""
+
+# Streaks as gaps and islands: consecutive equal flags share (rn - rn within flag).
+STREAKS_SQL = CURRENT_RESULTS_CTE + f"""
+, F AS (
+  SELECT series, season, round, driver_id,
+         CASE WHEN position = 1 THEN 1 ELSE 0 END AS is_win,
+         CASE WHEN position <= 3 THEN 1 ELSE 0 END AS is_podium,
+         row_number() OVER ({_H}) AS rn
+  FROM R
+), G AS (
+  SELECT *, rn - row_number() OVER (PARTITION BY driver_id, is_win ORDER BY rn) AS gw,
+            rn - row_number() OVER (PARTITION BY driver_id, is_podium ORDER BY rn) AS gp
+  FROM F
+)
+SELECT series, season, round, driver_id, is_win,
+       CAST(CASE WHEN is_win = 1 THEN row_number() OVER (PARTITION BY driver_id, is_win, gw ORDER BY rn) ELSE 0 END AS INT)
+         AS winning_streak,
+       is_podium,
+       CAST(CASE WHEN is_podium = 1 THEN row_number() OVER (PARTITION BY driver_id, is_podium, gp ORDER BY rn) ELSE 0 END
+         AS INT) AS podium_streak
+FROM G
+"""
+
+DNF_COUNTERS_SQL = CURRENT_RESULTS_CTE + f"""
+, F AS (
+  SELECT *, CASE WHEN regexp_matches(status, '(?i)(retired|accident|collision)') THEN 1 ELSE 0 END AS is_dnf FROM R
+)
+SELECT series, season, round, driver_id, is_dnf,
+       CAST(sum(is_dnf) OVER ({_H} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS INT) AS races_since_dnf
+FROM F
+"""
+
+PERFORMANCE_TIMELINE_SQL = CURRENT_RESULTS_CTE + f"""
+SELECT series, season, round, driver_id, CAST(row_number() OVER ({_H}) - 1 AS INT) AS race_index,
+       points AS value,
+       CASE WHEN count(*) OVER (PARTITION BY driver_id) >= 5 THEN avg(points) OVER ({_H} ROWS 4 PRECEDING) END
+         AS moving_avg_5
+FROM R
+"""
