@@ -108,7 +108,7 @@ def eligible_drivers(results: DataFrame, min_races: int = 5) -> DataFrame:
 # DuckDB statements of what these operators return, used to test them.
 
 
-def _num_sql(col: str) -> str:
+def numeric_text_sql(col: str) -> str:
     stripped = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     return (
         f"CASE WHEN regexp_full_match({stripped}, '[+-]?[0-9]+(\\.[0-9]+)?') "
@@ -117,10 +117,10 @@ def _num_sql(col: str) -> str:
 
 
 COERCE_RESULTS_SQL = f"""
-SELECT series, season, round, race_name, circuit, date, country, {_num_sql('position')} AS position,
-       driver_id, driver_name, constructor_id, constructor_name, {_num_sql('grid')} AS grid,
-       {_num_sql('laps')} AS laps, status, coalesce({_num_sql('points')}, 0) AS points,
-       {_num_sql('fastest_lap_rank')} AS fastest_lap_rank, fastest_lap_time, ingested_at
+SELECT series, season, round, race_name, circuit, date, country, {numeric_text_sql('position')} AS position,
+       driver_id, driver_name, constructor_id, constructor_name, {numeric_text_sql('grid')} AS grid,
+       {numeric_text_sql('laps')} AS laps, status, coalesce({numeric_text_sql('points')}, 0) AS points,
+       {numeric_text_sql('fastest_lap_rank')} AS fastest_lap_rank, fastest_lap_time, ingested_at
 FROM race_results
 """
 
@@ -130,10 +130,10 @@ WITH landed AS (
   SELECT * FROM race_results
   QUALIFY row_number() OVER (PARTITION BY series, season, round, driver_id ORDER BY ingested_at DESC) = 1
 ), R AS (
-  SELECT series, season, round, race_name, circuit, date, country, {_num_sql('position')} AS position,
-         driver_id, driver_name, constructor_id, constructor_name, {_num_sql('grid')} AS grid,
-         {_num_sql('laps')} AS laps, status, coalesce({_num_sql('points')}, 0) AS points,
-         {_num_sql('fastest_lap_rank')} AS fastest_lap_rank, fastest_lap_time
+  SELECT series, season, round, race_name, circuit, date, country, {numeric_text_sql('position')} AS position,
+         driver_id, driver_name, constructor_id, constructor_name, {numeric_text_sql('grid')} AS grid,
+         {numeric_text_sql('laps')} AS laps, status, coalesce({numeric_text_sql('points')}, 0) AS points,
+         {numeric_text_sql('fastest_lap_rank')} AS fastest_lap_rank, fastest_lap_time
   FROM landed
 )
 """

@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import cleaning, reports, stats, windows
+from pitwall.operators import cleaning, reports, stats, timing, windows
 from pitwall.plans import features as feature_plan
 from pitwall.schemas import RESULT_KEY
+from pitwall.sources import feed, live, store
 from pitwall.sources.tables import read_table
+from pitwall.storage import new_folder
 
 
 def landed_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,3 +215,191 @@ def grid_vs_finish(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_report(spark: SparkSession, data_dir: str) -> DataFrame:
     results = current_typed_results(spark, data_dir)
     return reports.form_report(reports.driver_statistics(results), reports.recent_form(results))
+
+
+# ---------------------------------------------------------------- feed ingestion
+
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_payloads")
+
+
+def ingest_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Flat landed results rows of the latest valid results payloads, and the quarantine."""
+    parsed = feed.parse_payloads(_payloads(spark, data_dir), "results")
+    return feed.results_as_landed(feed.latest_valid(parsed, "results")), feed.quarantine(parsed)
+
+
+def _store(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+    path = new_folder(df.sparkSession, name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def _read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a written dataset with the declared schema and column order of ``like``."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def ingest_race_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten results payloads to typed rows; store them by series and season, quarantine the rest."""
+    landed, bad = ingest_results(spark, data_dir)
+    typed = cleaning.coerce_results(landed, keep_ingested_at=False)
+    _store(bad, "quarantine/results")
+    path = _store(typed, "results_feed", ["series", "season"])
+    return _read_back(spark, path, typed)
+
+
+def _ingest_feed(spark: SparkSession, data_dir: str, name: str, flatten, partition_by=None) -> DataFrame:
+    parsed = feed.parse_payloads(_payloads(spark, data_dir), name)
+    rows = flatten(feed.latest_valid(parsed, name))
+    _store(feed.quarantine(parsed), f"quarantine/{name}")
+    path = _store(rows, f"{name}_feed", partition_by)
+    return _read_back(spark, path, rows)
+
+
+def ingest_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten qualifying payloads into one row per race and qualifier."""
+    return _ingest_feed(spark, data_dir, "qualifying", feed.qualifying_rows)
+
+
+def ingest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the first standings list of each standings payload."""
+    return _ingest_feed(spark, data_dir, "standings", feed.standings_rows)
+
+
+def ingest_lap_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten lap-timing payloads; stored by series, season and round."""
+    return _ingest_feed(spark, data_dir, "laps", feed.lap_rows, ["series", "season", "round"])
+
+
+def ingest_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons each series offers within 1950-2024, from valid season payloads."""
+    parsed = feed.parse_payloads(_payloads(spark, data_dir), "seasons")
+    return feed.season_rows(parsed, start_year=1950, end_year=2024)
+
+
+def _results_store(spark: SparkSession, data_dir: str) -> str:
+    """A writable stored results table, initialised from the landed archive."""
+    path = new_folder(spark, "results_store")
+    landed_results(spark, data_dir).write.parquet(path)
+    return path
+
+
+def ingest_missing_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed's races the store lacks; a second run appends nothing."""
+    store_path = _results_store(spark, data_dir)
+    landed, _ = ingest_results(spark, data_dir)
+    added = store.append_missing_slices(spark, landed, store_path)
+    again = store.append_missing_slices(spark, landed, store_path)
+    if again.limit(1).count() != 0:
+        raise RuntimeError("re-running the slice append added rows")
+    return cleaning.coerce_results(added, keep_ingested_at=False)
+
+
+def collect_seasons(spark: SparkSession, data_dir: str, start_year: int = 2018, end_year: int = 2024) -> DataFrame:
+    """Results, qualifying and standings of a range of seasons as one tagged table.
+
+    The three flat tables are stacked with ``unionByName`` and a ``table``
+    column names the table of each row; columns a table lacks are NULL.
+    """
+    payloads = _payloads(spark, data_dir)
+    parts = {}
+    for name, flatten in (("results", None), ("qualifying", feed.qualifying_rows), ("standings", feed.standings_rows)):
+        parsed = feed.parse_payloads(payloads, name)
+        valid = feed.latest_valid(parsed, name)
+        if flatten is None:
+            rows = cleaning.coerce_results(feed.results_as_landed(valid), keep_ingested_at=False)
+        else:
+            rows = flatten(valid)
+        parts[name] = rows.where(F.col("season").between(start_year, end_year)).withColumn("table", F.lit(name))
+    out = parts["results"]
+    for name in ("qualifying", "standings"):
+        out = out.unionByName(parts[name], allowMissingColumns=True)
+    return out
+
+
+def upsert_current_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed results into a stored current-results table, twice.
+
+    The second merge of the same rows must leave the table as it was.
+    """
+    table = new_folder(spark, "current_results")
+    landed = landed_results(spark, data_dir)
+    store.merge_current_results(spark, landed, table)
+    return store.merge_current_results(spark, landed, table)
+
+
+def export_race_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current results as a CSV dataset with header and read it back."""
+    folder = new_folder(spark, "results_csv")
+    store.write_csv(cleaning.current_results(landed_results(spark, data_dir)), folder)
+    return store.read_csv(spark, folder)
+
+
+def read_driver_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the current results as CSV, then load the history of the driver with the most results."""
+    folder = new_folder(spark, "results_csv")
+    current = cleaning.current_results(landed_results(spark, data_dir))
+    store.write_csv(current, folder)
+    pick = current.groupBy("driver_id").count().orderBy(F.col("count").desc(), "driver_id").first()["driver_id"]
+    return store.read_driver_history(spark, folder, pick)
+
+
+# ---------------------------------------------------------------- timing
+
+
+def qualifying_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.qualifying_times(read_table(spark, data_dir, "qualifying_results"))
+
+
+def gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.gap_to_pole(read_table(spark, data_dir, "qualifying_results"))
+
+
+def race_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.race_pace(read_table(spark, data_dir, "lap_times"))
+
+
+# ---------------------------------------------------------------- live timing
+
+
+def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.read_sessions(read_table(spark, data_dir, "race_sessions"), year=2024, session_type="Race")
+
+
+def _busiest_car(samples: DataFrame):
+    return samples.groupBy("session_key", "driver_number").count().orderBy(
+        F.col("count").desc(), "session_key", "driver_number"
+    ).first()
+
+
+def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry of the car with the most samples (ties to the smallest keys)."""
+    samples = read_table(spark, data_dir, "car_samples")
+    pick = _busiest_car(samples)
+    return live.read_telemetry(samples, pick["session_key"], pick["driver_number"])
+
+
+def _race_session_with_laps(spark: SparkSession, data_dir: str):
+    sessions = read_table(spark, data_dir, "race_sessions")
+    laps = read_table(spark, data_dir, "lap_times")
+    races = live.session_races(sessions)
+    with_laps = races.join(laps.select("series", "season", "round").distinct(), ["series", "season", "round"], "left_semi")
+    pick = with_laps.orderBy("session_key").first() or races.orderBy("session_key").first()
+    return sessions, laps, (pick["session_key"] if pick else -1)
+
+
+def read_session_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lap records of the first race session that has lap timing."""
+    sessions, laps, key = _race_session_with_laps(spark, data_dir)
+    return live.read_session_laps(laps, sessions, key)
+
+
+def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running order of the first race session that has lap timing."""
+    sessions, laps, key = _race_session_with_laps(spark, data_dir)
+    return live.read_positions(laps, sessions, key)
