@@ -128,7 +128,7 @@ FROM race_results
 CURRENT_RESULTS_CTE = f"""
 WITH landed AS (
   SELECT * FROM race_results
-  QUALIFY row_number() OVER (PARTITION BY series, season, round, driver_id ORDER BY ingested_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY series, season, round, driver_id ORDER BY ingested_at DESC, race_name, circuit, date, country, position, driver_name, constructor_id, constructor_name, grid, laps, status, points, fastest_lap_rank, fastest_lap_time NULLS LAST) = 1
 ), R AS (
   SELECT series, season, round, race_name, circuit, date, country, {numeric_text_sql('position')} AS position,
          driver_id, driver_name, constructor_id, constructor_name, {numeric_text_sql('grid')} AS grid,

@@ -314,7 +314,7 @@ POINTS_PROGRESSION_SQL = CURRENT_RESULTS_CTE + """
          sum(points) OVER (PARTITION BY series, season, driver_id ORDER BY round) AS cumulative_points
   FROM R
 ), T AS (
-  SELECT series, season, driver_id, max(cumulative_points) AS best, arg_min(driver_name, round) AS label
+  SELECT series, season, driver_id, max(cumulative_points) AS best, arg_min_null(driver_name, round) AS label
   FROM C GROUP BY ALL
 ), K AS (
   SELECT *, row_number() OVER (PARTITION BY series, season ORDER BY best DESC, driver_id) AS rank FROM T

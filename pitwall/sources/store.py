@@ -112,7 +112,7 @@ def read_driver_history(spark: SparkSession, folder: str, driver_id: str) -> Dat
 
 CURRENT_LANDED_SQL = """
 SELECT * FROM race_results
-QUALIFY row_number() OVER (PARTITION BY series, season, round, driver_id ORDER BY ingested_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY series, season, round, driver_id ORDER BY ingested_at DESC, race_name, circuit, date, country, position, driver_name, constructor_id, constructor_name, grid, laps, status, points, fastest_lap_rank, fastest_lap_time NULLS LAST) = 1
 """
 
 EXPORT_RACE_TABLES_SQL = """
