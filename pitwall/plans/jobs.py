@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import cleaning, reports, stats, timing, windows
+from pitwall.operators import cleaning, reports, splits, stats, timing, windows
 from pitwall.plans import features as feature_plan
+from pitwall.plans import prepare
 from pitwall.schemas import RESULT_KEY
 from pitwall.sources import feed, live, store
 from pitwall.sources.tables import read_table
@@ -403,3 +404,34 @@ def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running order of the first race session that has lap timing."""
     sessions, laps, key = _race_session_with_laps(spark, data_dir)
     return live.read_positions(laps, sessions, key)
+
+
+# ---------------------------------------------------------------- splits and preparation
+
+
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = feature_plan.build_race_features(current_typed_results(spark, data_dir))
+    return splits.time_split(features).select(*RESULT_KEY, "split")
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = feature_plan.build_race_features(current_typed_results(spark, data_dir))
+    return splits.stratified_split(features, seed=42).select(*RESULT_KEY, "split")
+
+
+def write_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = prepare.feature_splits(current_typed_results(spark, data_dir))
+    return prepare.write_feature_splits(spark, labelled, new_folder(spark, "feature_splits"))
+
+
+def prepare_race_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed slices, current results, features and time split, written; then re-run unchanged."""
+    store_path = _results_store(spark, data_dir)
+    current_path = new_folder(spark, "current_results")
+    output = new_folder(spark, "prepared")
+    args = (
+        landed_results(spark, data_dir), _payloads(spark, data_dir), store_path, current_path, output,
+        new_folder(spark, "quarantine/results"),
+    )
+    prepare.prepare_race_dataset(spark, *args)
+    return prepare.prepare_race_dataset(spark, *args)
