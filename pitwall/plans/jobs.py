@@ -12,14 +12,17 @@ result in ``race_results`` (``current_results``), typed (``coerce_results``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import cleaning, reports, splits, stats, timing, windows
+from pitwall.operators import cleaning, reports, retrieval, splits, stats, timing, windows
 from pitwall.plans import features as feature_plan
 from pitwall.plans import prepare
 from pitwall.schemas import RESULT_KEY
-from pitwall.sources import feed, live, store
+from pitwall.sources import corpus as corpus_io
+from pitwall.sources import feed, live, news, store
 from pitwall.sources.tables import read_table
 from pitwall.storage import new_folder
 
@@ -435,3 +438,66 @@ def prepare_race_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     prepare.prepare_race_dataset(spark, *args)
     return prepare.prepare_race_dataset(spark, *args)
+
+
+# ---------------------------------------------------------------- news and retrieval
+
+NEWS_AS_OF = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc)
+NEWS_TERMS = ["Formula 1", "F1"]
+
+
+def news_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English articles of the 30 days up to 2024-06-30 mentioning Formula 1."""
+    articles = read_table(spark, data_dir, "news_articles")
+    return news.news_window(articles, NEWS_AS_OF, NEWS_TERMS, days_back=30, language="en")
+
+
+def news_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return news.news_to_documents(read_table(spark, data_dir, "news_articles"))
+
+
+def extend_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retrieval.extend_corpus(None, read_table(spark, data_dir, "news_corpus")).select("id", "embedding")
+
+
+def corpus_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the corpus twice to one folder (the second write replaces the first) and load it."""
+    folder = new_folder(spark, "corpus")
+    stored = read_table(spark, data_dir, "news_corpus")
+    corpus_io.write_corpus(stored, folder)
+    corpus_io.write_corpus(stored, folder)
+    return corpus_io.read_corpus(spark, folder)
+
+
+def embed_news_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the news documents with the hashed encoder and append them to a stored copy of the corpus."""
+    folder = new_folder(spark, "corpus")
+    stored = read_table(spark, data_dir, "news_corpus")
+    corpus_io.write_corpus(stored, folder)
+    dim = stored.agg(F.max(F.size("embedding"))).first()[0] or 384
+    docs = news.news_to_documents(read_table(spark, data_dir, "news_articles"))
+    encoded = retrieval.hashed_embeddings(docs, dim).drop("url")
+    corpus_io.write_corpus(corpus_io.read_corpus(spark, folder).unionByName(encoded), folder + "-extended")
+    return corpus_io.read_corpus(spark, folder + "-extended")
+
+
+def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "retrieval_requests")
+    corpus = read_table(spark, data_dir, "news_corpus")
+    return retrieval.retrieve(requests, corpus, top_k=5, min_score=0.3)
+
+
+def retrieve_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hits(spark, data_dir)
+
+
+def forecast_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "retrieval_requests")
+    corpus = read_table(spark, data_dir, "news_corpus")
+    return retrieval.forecast_evidence(requests, _hits(spark, data_dir), corpus)
+
+
+def build_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "retrieval_requests")
+    corpus = read_table(spark, data_dir, "news_corpus")
+    return retrieval.build_context(requests, _hits(spark, data_dir), corpus)

@@ -66,11 +66,11 @@ def _norm(v):
         return v
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
+    if isinstance(v, dict):
+        return tuple(sorted(((k, _norm(x)) for k, x in v.items()), key=lambda kv: kv[0]))
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
