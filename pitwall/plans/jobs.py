@@ -17,7 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import cleaning, reports, retrieval, splits, stats, timing, windows
+from pitwall import storage
+from pitwall.operators import cleaning, explain, reports, retrieval, splits, stats, timing, windows
+from pitwall.operators import forecast as forecasting
 from pitwall.plans import features as feature_plan
 from pitwall.plans import prepare
 from pitwall.schemas import RESULT_KEY
@@ -501,3 +503,79 @@ def build_context(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "retrieval_requests")
     corpus = read_table(spark, data_dir, "news_corpus")
     return retrieval.build_context(requests, _hits(spark, data_dir), corpus)
+
+
+# ---------------------------------------------------------------- baseline forecasts
+
+
+def sequence_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = feature_plan.build_race_features(current_typed_results(spark, data_dir))
+    return forecasting.sequence_samples(features)
+
+
+def normalize_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.normalize_target(current_typed_results(spark, data_dir))
+
+
+def empirical_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.empirical_quantile_forecast(current_typed_results(spark, data_dir))
+
+
+def quantile_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = forecasting.scored_history(current_typed_results(spark, data_dir))
+    return forecasting.quantile_loss(scored)
+
+
+def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = forecasting.scored_history(current_typed_results(spark, data_dir), levels=[0.5])
+    return forecasting.forecast_metrics(scored.withColumn("predicted", F.get(F.col("_q"), 0)))
+
+
+def accuracy_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.accuracy_at_k(current_typed_results(spark, data_dir))
+
+
+def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    results = current_typed_results(spark, data_dir)
+    return forecasting.history_with_forecast(results, forecasting.empirical_quantile_forecast(results))
+
+
+# ---------------------------------------------------------------- explanations of the baseline
+
+
+def _explain_inputs(spark: SparkSession, data_dir: str):
+    results = current_typed_results(spark, data_dir)
+    forecasts = explain.next_race_forecasts(forecasting.empirical_quantile_forecast(results), results)
+    requests = read_table(spark, data_dir, "retrieval_requests")
+    corpus = read_table(spark, data_dir, "news_corpus")
+    hits = storage.materialize(retrieval.retrieve(requests, corpus), "hits")
+    return forecasts, requests, hits, corpus
+
+
+def summarize_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    results = current_typed_results(spark, data_dir)
+    forecasts = explain.next_race_forecasts(forecasting.empirical_quantile_forecast(results), results)
+    return explain.summarize_forecasts(forecasts)
+
+
+def template_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    forecasts, requests, hits, corpus = _explain_inputs(spark, data_dir)
+    return explain.template_explanations(forecasts, requests, hits, corpus)
+
+
+def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    forecasts, requests, hits, corpus = _explain_inputs(spark, data_dir)
+    contexts = retrieval.build_context(requests, hits, corpus)
+    return explain.build_prompts(forecasts, requests, contexts, max_length=500)
+
+
+def _explained(spark: SparkSession, forecasts, requests, hits, corpus) -> DataFrame:
+    evidence = retrieval.forecast_evidence(requests, hits, corpus)
+    out = explain.explain_forecasts(forecasts, requests, evidence, hits, corpus)
+    return storage.materialize(out, "explanations")
+
+
+def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explanations of the baseline forecasts, written once and read back."""
+    forecasts, requests, hits, corpus = _explain_inputs(spark, data_dir)
+    return _explained(spark, forecasts, requests, hits, corpus)
