@@ -22,11 +22,12 @@ from pitwall.operators import cleaning, explain, reports, retrieval, splits, sta
 from pitwall.operators import forecast as forecasting
 from pitwall.plans import features as feature_plan
 from pitwall.plans import prepare
-from pitwall.schemas import RESULT_KEY
+from pitwall.schemas import RESULT_KEY, TYPED_RESULTS
 from pitwall.sources import corpus as corpus_io
 from pitwall.sources import feed, live, news, store
 from pitwall.sources.tables import read_table
 from pitwall.storage import new_folder
+from pitwall.streaming import landing
 
 
 def landed_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -579,3 +580,48 @@ def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explanations of the baseline forecasts, written once and read back."""
     forecasts, requests, hits, corpus = _explain_inputs(spark, data_dir)
     return _explained(spark, forecasts, requests, hits, corpus)
+
+
+# ---------------------------------------------------------------- streaming landings
+
+
+def _landing_source(data_dir: str, name: str) -> str:
+    """Glob of the files landed for table ``name`` in ``data_dir``."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
+def _run_twice(start) -> None:
+    """Run a landing to completion, then restart it from its checkpoint."""
+    for _ in range(2):
+        landing.await_all(start())
+
+
+def stream_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten results payloads as they land; a restart from the checkpoint adds nothing."""
+    root = new_folder(spark, "stream_feed_payloads")
+    source = _landing_source(data_dir, "feed_payloads")
+    schema = read_table(spark, data_dir, "feed_payloads").schema
+    _run_twice(lambda: landing.stream_feed_payloads(
+        spark, source, schema, f"{root}/results", f"{root}/quarantine", f"{root}/checkpoint"
+    ))
+    return spark.read.schema(TYPED_RESULTS).parquet(f"{root}/results")
+
+
+def stream_car_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land car telemetry partitioned by session; a restart from the checkpoint adds nothing."""
+    root = new_folder(spark, "stream_car_samples")
+    schema = read_table(spark, data_dir, "car_samples").schema
+    _run_twice(lambda: [landing.land_rows(
+        spark, _landing_source(data_dir, "car_samples"), schema, f"{root}/sink", f"{root}/checkpoint", ["session_key"]
+    )])
+    return spark.read.schema(schema).parquet(f"{root}/sink").select(*schema.names)
+
+
+def stream_news_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land refreshed news partitioned by language; a restart from the checkpoint adds nothing."""
+    root = new_folder(spark, "stream_news_refresh")
+    schema = read_table(spark, data_dir, "news_articles").schema
+    _run_twice(lambda: [landing.land_rows(
+        spark, _landing_source(data_dir, "news_articles"), schema, f"{root}/sink", f"{root}/checkpoint", ["language"]
+    )])
+    return spark.read.schema(schema).parquet(f"{root}/sink").select(*schema.names)
