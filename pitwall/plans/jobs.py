@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pitwall import storage
 from pitwall.operators import cleaning, explain, reports, retrieval, splits, stats, timing, windows
 from pitwall.operators import forecast as forecasting
+from pitwall.operators import model
 from pitwall.plans import features as feature_plan
 from pitwall.plans import prepare
 from pitwall.schemas import RESULT_KEY, TYPED_RESULTS
@@ -625,3 +626,76 @@ def stream_news_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _landing_source(data_dir, "news_articles"), schema, f"{root}/sink", f"{root}/checkpoint", ["language"]
     )])
     return spark.read.schema(schema).parquet(f"{root}/sink").select(*schema.names)
+
+
+# ---------------------------------------------------------------- fitted forecaster
+
+
+def _forecasting_inputs(spark: SparkSession, data_dir: str):
+    """Feature table and labelled samples, both written once and read back."""
+    features = feature_plan.build_race_features(current_typed_results(spark, data_dir))
+    features = storage.materialize(features, "features")
+    labels = splits.time_split(features)
+    samples = storage.materialize(model.labelled_samples(features, labels), "samples")
+    return features, samples
+
+
+def _fitted(spark: SparkSession, data_dir: str):
+    features, samples = _forecasting_inputs(spark, data_dir)
+    return model.fit_forecaster(samples), features, samples
+
+
+def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on training samples, save the model, and report validation coverage per horizon and level.
+
+    The validation pinball loss is written next to the model.
+    """
+    forecaster, _, samples = _fitted(spark, data_dir)
+    folder = new_folder(spark, "forecaster")
+    model.save_forecaster(forecaster, folder)
+    report = storage.materialize(model.coverage(forecaster, samples), "coverage")
+    report.write.mode("overwrite").parquet(f"{folder}/validation")
+    return report.select("horizon", "quantile", "n", "coverage")
+
+
+def forecast_driver_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    forecaster, features, _ = _fitted(spark, data_dir)
+    return model.forecast(forecaster, features, n_races=3)
+
+
+def forecaster_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and reload a fitted forecaster; its forecasts must equal the original's."""
+    forecaster, features, _ = _fitted(spark, data_dir)
+    before = storage.materialize(model.forecast(forecaster, features), "forecast_before")
+    folder = new_folder(spark, "forecaster")
+    model.save_forecaster(forecaster, folder)
+    after = model.forecast(model.load_forecaster(spark, folder), features)
+    diff = before.alias("b").join(after.alias("a"), ["driver_id", "race_number"], "full_outer")
+    bad = diff.where(
+        F.col("a.predicted_points").isNull() != F.col("b.predicted_points").isNull()
+        | (F.abs(F.col("a.predicted_points") - F.col("b.predicted_points")) > 1e-9 * F.greatest(F.abs("b.predicted_points"), F.lit(1.0)))
+    )
+    if bad.limit(1).count():
+        raise RuntimeError("reloaded forecaster gives different forecasts")
+    return after
+
+
+def lag_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    forecaster, _, samples = _fitted(spark, data_dir)
+    return model.lag_importance(forecaster, samples)
+
+
+def variable_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    forecaster, _, samples = _fitted(spark, data_dir)
+    return model.variable_importance(forecaster, samples)
+
+
+def explain_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explanations of the fitted model's next-race forecasts, written once and read back."""
+    forecaster, features, _ = _fitted(spark, data_dir)
+    results = current_typed_results(spark, data_dir)
+    forecasts = explain.next_race_forecasts(model.forecast(forecaster, features, n_races=1), results)
+    requests = read_table(spark, data_dir, "retrieval_requests")
+    corpus = read_table(spark, data_dir, "news_corpus")
+    hits = storage.materialize(retrieval.retrieve(requests, corpus), "hits")
+    return _explained(spark, forecasts, requests, hits, corpus)
