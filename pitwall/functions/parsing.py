@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits, optional fraction.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_NUMBER = r"([+-]?[0-9]+(?:\.[0-9]+)?)"
+# The same, with surrounding white space allowed; group 1 is the number.
+PADDED_DECIMAL = r"^\s*" + _NUMBER + r"\s*$"
+# One or two padded decimals separated by a colon: seconds, or minutes and seconds.
+TIME_PATTERN = r"^\s*" + _NUMBER + r"\s*(?::\s*" + _NUMBER + r"\s*)?$"
 
 
 def strip_spaces(col: Column) -> Column:
@@ -20,14 +25,18 @@ def strip_spaces(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
+def _number(text: Column) -> Column:
+    return F.when(text != "", text.cast("double"))
+
+
 def parse_decimal(col: Column) -> Column:
     """Text to double when it is a plain decimal after stripping, else NULL.
 
     ``'R'``, ``''``, ``'n/a'``, ``'1d'`` and NULL all give NULL, unlike a bare
-    cast, which accepts ``'1d'`` and ``'nan'``.
+    cast, which accepts ``'1d'`` and ``'nan'``.  One anchored regular
+    expression both checks and extracts the number.
     """
-    text = strip_spaces(col)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
+    return _number(F.regexp_extract(col, PADDED_DECIMAL, 1))
 
 
 def parse_whole_number(col: Column) -> Column:
@@ -44,12 +53,10 @@ def parse_time_seconds(col: Column) -> Column:
     So ``'1:23.456'`` is 83.456, ``'59.9'`` is 59.9, and ``'1:'``, ``'DNF'``
     and ``'1:02:03.4'`` are NULL.
     """
-    parts = F.split(col, ":")
-    first = parse_decimal(F.get(parts, 0))
-    second = parse_decimal(F.get(parts, 1))
-    n = F.size(parts)
+    first = F.regexp_extract(col, TIME_PATTERN, 1)
+    second = F.regexp_extract(col, TIME_PATTERN, 2)
     return (
-        F.when(col.isNull() | (col == ""), F.lit(None).cast("double"))
-        .when(n == 1, first)
-        .when(n == 2, F.lit(60.0) * first + second)
+        F.when(first == "", F.lit(None).cast("double"))
+        .when(second == "", first.cast("double"))
+        .otherwise(F.lit(60.0) * first.cast("double") + second.cast("double"))
     )
