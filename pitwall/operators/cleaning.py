@@ -25,7 +25,9 @@ def current_results(landed: DataFrame, key: list[str] | None = None) -> DataFram
     Exact copies count once.  Rows of one key that share the greatest
     ``ingested_at`` are ordered by their remaining columns so reruns pick the
     same one.  ``row_number() == 1`` is planned with a partial group limit
-    before the shuffle, so only candidate rows move.
+    before the shuffle: each map task keeps one row per key, so a result
+    re-delivered any number of times sends one row per task across the
+    network, never a hot group to a single reducer.
     """
     key = key or RESULT_KEY
     require_columns(landed, key + ["ingested_at"], "current_results")

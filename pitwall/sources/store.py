@@ -86,6 +86,25 @@ def append_missing_slices(spark: SparkSession, landed_rows: DataFrame, store_pat
     return staged
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> dict[str, str]:
+    """Write a bundle of named tables, one dataset each under ``folder``, replacing earlier content.
+
+    ``fmt`` is ``"parquet"`` or ``"csv"`` (with header and the text-preserving
+    options).  Returns the path of each table.
+    """
+    paths = {}
+    for name, df in tables.items():
+        path = f"{folder}/{name}"
+        if fmt == "csv":
+            write_csv(df, path)
+        elif fmt == "parquet":
+            df.write.mode("overwrite").parquet(path)
+        else:
+            raise ValueError(f"unsupported format {fmt!r}")
+        paths[name] = path
+    return paths
+
+
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` as one CSV dataset with a header, replacing the folder's content."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)

@@ -37,3 +37,14 @@ def test_unit_vectors(spark):
     got = {r["id"]: r["embedding"] for r in retrieval.extend_corpus(None, df).collect()}
     assert [round(x, 6) for x in got["a"]] == [0.6, 0.8]
     assert got["z"] == [0.0, 0.0] and got["n"] is None and got["e"] is None
+
+
+def test_caller_encoder_runs_in_batches(spark):
+    docs = spark.createDataFrame([("a", "Rain", "wet race"), ("b", "Sun", "")], "id string, title string, content string")
+
+    def encode(texts):  # made-up encoder: text length and word count
+        return [[float(len(t)), float(len(t.split()))] for t in texts]
+
+    got = {r["id"]: r["embedding"] for r in retrieval.embed_documents(docs, encode, dim=2, batch_size=1).collect()}
+    assert [round(x, 5) for x in got["a"]] == [round(13 / (13**2 + 3**2) ** 0.5, 5), round(3 / (13**2 + 3**2) ** 0.5, 5)]
+    assert len(got["b"]) == 2
