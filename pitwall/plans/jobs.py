@@ -635,8 +635,7 @@ def _forecasting_inputs(spark: SparkSession, data_dir: str):
     """Feature table and labelled samples, both written once and read back."""
     features = feature_plan.build_race_features(current_typed_results(spark, data_dir))
     features = storage.materialize(features, "features")
-    labels = splits.time_split(features)
-    samples = storage.materialize(model.labelled_samples(features, labels), "samples")
+    samples = storage.materialize(model.labelled_samples(splits.time_split(features)), "samples")
     return features, samples
 
 

@@ -13,7 +13,7 @@ from pitwall.storage import materialize, new_folder
 @pytest.fixture(scope="module")
 def fitted(spark, sf001):
     feats = materialize(features.build_race_features(jobs.current_typed_results(spark, sf001)), "test_features")
-    samples = materialize(model.labelled_samples(feats, splits.time_split(feats)), "test_samples")
+    samples = materialize(model.labelled_samples(splits.time_split(feats)), "test_samples")
     return model.fit_forecaster(samples), feats, samples
 
 
