@@ -165,7 +165,8 @@ def performance_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_race_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_plan.build_race_features(current_typed_results(spark, data_dir))
+    """The imputed feature table, written as Parquet and read back."""
+    return storage.materialize(feature_plan.build_race_features(current_typed_results(spark, data_dir)), "features")
 
 
 def driver_latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -635,13 +636,15 @@ def _forecasting_inputs(spark: SparkSession, data_dir: str):
     """Feature table and labelled samples, both written once and read back."""
     features = feature_plan.build_race_features(current_typed_results(spark, data_dir))
     features = storage.materialize(features, "features")
-    samples = storage.materialize(model.labelled_samples(splits.time_split(features)), "samples")
-    return features, samples
+    labelled = splits.time_split(features)
+    scales = storage.materialize(model.target_scales(labelled), "scales")
+    samples = storage.materialize(model.labelled_samples(labelled, scales=scales), "samples")
+    return features, samples, scales
 
 
 def _fitted(spark: SparkSession, data_dir: str):
-    features, samples = _forecasting_inputs(spark, data_dir)
-    return model.fit_forecaster(samples), features, samples
+    features, samples, scales = _forecasting_inputs(spark, data_dir)
+    return model.fit_forecaster(samples, scales), features, samples
 
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,10 @@ from pitwall.storage import materialize, new_folder
 @pytest.fixture(scope="module")
 def fitted(spark, sf001):
     feats = materialize(features.build_race_features(jobs.current_typed_results(spark, sf001)), "test_features")
-    samples = materialize(model.labelled_samples(splits.time_split(feats)), "test_samples")
-    return model.fit_forecaster(samples), feats, samples
+    labelled = splits.time_split(feats)
+    scales = materialize(model.target_scales(labelled), "test_scales")
+    samples = materialize(model.labelled_samples(labelled, scales=scales), "test_samples")
+    return model.fit_forecaster(samples, scales), feats, samples
 
 
 def test_forecast_laws(fitted):
