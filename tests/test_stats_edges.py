@@ -38,3 +38,19 @@ def test_histogram_single_value_and_ranges(spark):
                                "driver_id string, position double")
     got = sorted(map(tuple, reports.position_histogram(df).collect()))
     assert got == [("a", 1, 3.0, 3.0, 2), ("b", 1, 1.0, 2.0, 1), ("b", 11, 11.0, 12.0, 1), ("b", 20, 20.0, 21.0, 1)]
+
+
+def test_bucketed_quantiles_equal_direct_ones(spark):
+    rows = [(float((i * 7919) % 1000) / 7.0, float(i % 3)) for i in range(3000)] + [(None, None)]
+    df = spark.createDataFrame(rows, "v double, w double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.975, 1.0]
+    direct = stats.exact_quantiles(df, ["v", "w"], probs)
+    bucketed = stats.exact_quantiles(df, ["v", "w"], probs, direct_limit=2, buckets=16)
+    values = sorted(v for v, _ in rows if v is not None)
+    for p in probs:
+        pos = (len(values) - 1) * p
+        lo, hi = int(pos // 1), min(int(-(-pos // 1)), len(values) - 1)
+        expected = values[lo] + (pos - lo) * (values[hi] - values[lo])
+        assert abs(direct[("v", p)] - expected) < 1e-9
+        assert abs(bucketed[("v", p)] - expected) < 1e-9
+        assert direct[("w", p)] == bucketed[("w", p)]
