@@ -358,3 +358,30 @@ SELECT driver_id, printf('%.1f', win_rate * 100) || '%' AS win_rate_pct,
        CASE WHEN delta IS NULL THEN NULL ELSE delta < 0 END AS is_better
 FROM D
 """
+
+
+def qualifying_to_race_gain(qualifying: DataFrame, results: DataFrame) -> DataFrame:
+    """Per driver: races with both a qualifying and a finishing position, and the mean places gained.
+
+    Qualifying rows repeated exactly count once; the results are the current
+    rows.  Both sides are shuffled once on the result key for the join.
+    """
+    q = qualifying.select("series", "season", "round", "driver_id", F.col("position").alias("qual_position"))
+    q = q.where(F.col("qual_position").isNotNull()).dropDuplicates(["series", "season", "round", "driver_id", "qual_position"])
+    r = results.select(*RESULT_KEY, F.col("position").alias("race_position")).where(F.col("race_position").isNotNull())
+    both = q.join(r, RESULT_KEY, "inner")
+    return both.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("races"),
+        F.avg(F.col("qual_position") - F.col("race_position")).alias("avg_places_gained"),
+        F.max(F.col("qual_position") - F.col("race_position")).alias("best_places_gained"),
+    )
+
+
+QUALIFYING_TO_RACE_GAIN_SQL = CURRENT_RESULTS_CTE + """
+, Q AS (SELECT DISTINCT series, season, round, driver_id, position AS qual_position FROM qualifying_results
+        WHERE position IS NOT NULL)
+, B AS (SELECT Q.driver_id, qual_position - R.position AS gain FROM Q JOIN R USING (series, season, round, driver_id)
+        WHERE R.position IS NOT NULL)
+SELECT driver_id, count(*) AS races, avg(gain) AS avg_places_gained, max(gain) AS best_places_gained
+FROM B GROUP BY driver_id
+"""

@@ -78,3 +78,39 @@ SELECT series, season, round, lap, driver_id, t AS time_seconds,
        END AS label
 FROM s
 """
+
+
+def lap_pace_summary(laps: DataFrame, slow_margin: float = 10.0) -> DataFrame:
+    """Per race and driver: timed laps, exact median and best lap, and laps much slower than the median.
+
+    Exact repeats of a lap record count once.  A lap more than ``slow_margin``
+    seconds over the driver's median in that race is counted as slow (pit
+    stops, incidents).  Groups are one driver's laps of one race, so their size
+    is bounded by the race distance.
+    """
+    timed = laps.dropDuplicates().withColumn("t", parse_time_seconds(F.col("time"))).where(F.col("t").isNotNull())
+    per = timed.groupBy("series", "season", "round", "driver_id").agg(
+        F.count(F.lit(1)).alias("timed_laps"),
+        F.median("t").alias("median_lap"),
+        F.min("t").alias("best_lap"),
+        F.collect_list("t").alias("_t"),
+    )
+    slow = F.size(F.filter(F.col("_t"), lambda x: x > F.col("median_lap") + slow_margin))
+    return per.select(
+        "series", "season", "round", "driver_id", "timed_laps", "median_lap", "best_lap",
+        slow.cast("long").alias("slow_laps"),
+    )
+
+
+LAP_PACE_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM lap_times),
+t AS (SELECT series, season, round, driver_id, {_seconds_sql('time')} AS t FROM d),
+g AS (
+  SELECT series, season, round, driver_id, count(*) AS timed_laps, median(t) AS median_lap, min(t) AS best_lap
+  FROM t WHERE t IS NOT NULL GROUP BY ALL
+)
+SELECT g.series, g.season, g.round, g.driver_id, timed_laps, median_lap, best_lap,
+       (SELECT count(*) FROM t WHERE t.series = g.series AND t.season = g.season AND t.round = g.round
+          AND t.driver_id = g.driver_id AND t.t > g.median_lap + 10) AS slow_laps
+FROM g
+"""

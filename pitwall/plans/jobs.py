@@ -701,3 +701,22 @@ def explain_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = read_table(spark, data_dir, "news_corpus")
     hits = storage.materialize(retrieval.retrieve(requests, corpus), "hits")
     return _explained(spark, forecasts, requests, hits, corpus)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def qualifying_to_race_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean places gained from qualifying to the finish, per driver."""
+    qualifying = read_table(spark, data_dir, "qualifying_results")
+    return reports.qualifying_to_race_gain(qualifying, current_typed_results(spark, data_dir))
+
+
+def lap_pace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timed laps, median and best lap and slow laps per race and driver."""
+    return timing.lap_pace_summary(read_table(spark, data_dir, "lap_times"))
+
+
+def telemetry_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed, throttle and braking statistics per session and car."""
+    return live.telemetry_session_stats(read_table(spark, data_dir, "car_samples"))

@@ -69,3 +69,31 @@ WITH pick AS (
 )
 SELECT c.* FROM car_samples c JOIN pick USING (session_key, driver_number)
 """
+
+
+def telemetry_session_stats(samples: DataFrame, full_throttle: int = 98) -> DataFrame:
+    """Per session and car: samples, top and mean speed, full-throttle and braking shares.
+
+    Exact repeats of a sample count once; samples that arrived out of order
+    are kept (order does not matter for these statistics).  One map-side
+    combined aggregation by (session_key, driver_number).
+    """
+    unique = samples.dropDuplicates()
+    return unique.groupBy("session_key", "driver_number").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.max("speed").alias("top_speed"),
+        F.avg("speed").alias("mean_speed"),
+        F.avg(F.when(F.col("throttle") >= full_throttle, 1.0).otherwise(0.0)).alias("full_throttle_share"),
+        F.avg(F.when(F.col("brake") > 0, 1.0).otherwise(0.0)).alias("braking_share"),
+        F.min("date").alias("first_sample"),
+        F.max("date").alias("last_sample"),
+    )
+
+
+TELEMETRY_SESSION_STATS_SQL = """
+SELECT session_key, driver_number, count(*) AS samples, max(speed) AS top_speed, avg(speed) AS mean_speed,
+       avg(CASE WHEN throttle >= 98 THEN 1.0 ELSE 0.0 END) AS full_throttle_share,
+       avg(CASE WHEN brake > 0 THEN 1.0 ELSE 0.0 END) AS braking_share,
+       min(date) AS first_sample, max(date) AS last_sample
+FROM (SELECT DISTINCT * FROM car_samples) GROUP BY session_key, driver_number
+"""
