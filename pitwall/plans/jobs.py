@@ -73,7 +73,9 @@ def eligible_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_typed_results(spark, data_dir).select(*RESULT_KEY, *stats.RESULT_MEASURES)
+    """The numeric result columns, written once: the statistics and the fill both read them."""
+    measures = current_typed_results(spark, data_dir).select(*RESULT_KEY, *stats.RESULT_MEASURES)
+    return storage.materialize(measures, "measures")
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def impute_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = current_typed_results(spark, data_dir).select(*RESULT_KEY, *stats.RESULT_TEXTS)
-    return stats.impute_mode(texts, stats.RESULT_TEXTS)
+    return stats.impute_mode(storage.materialize(texts, "texts"), stats.RESULT_TEXTS)
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
