@@ -102,7 +102,7 @@ def test_reports_on_small_season(results):
     assert form["c"]["trend"] == "unknown"
 
 
-def test_reference_sample_statistics(spark):
+def test_five_race_sample_statistics(spark):
     rows = [("d", 1.0, 25.0, "Finished"), ("d", 2.0, 18.0, "Finished"), ("d", 3.0, 15.0, "Finished"),
             ("d", 1.0, 25.0, "Finished"), ("d", 5.0, 10.0, "Retired")]
     df = spark.createDataFrame(rows, "driver_id string, position double, points double, status string")
