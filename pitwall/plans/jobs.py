@@ -293,24 +293,6 @@ def ingest_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.season_rows(parsed, start_year=1950, end_year=2024)
 
 
-def _results_store(spark: SparkSession, data_dir: str) -> str:
-    """A writable stored results table, initialised from the landed archive."""
-    path = new_folder(spark, "results_store")
-    landed_results(spark, data_dir).write.parquet(path)
-    return path
-
-
-def ingest_missing_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the feed's races the store lacks; a second run appends nothing."""
-    store_path = _results_store(spark, data_dir)
-    landed, _ = ingest_results(spark, data_dir)
-    added = store.append_missing_slices(spark, landed, store_path)
-    again = store.append_missing_slices(spark, landed, store_path)
-    if again.limit(1).count() != 0:
-        raise RuntimeError("re-running the slice append added rows")
-    return cleaning.coerce_results(added, keep_ingested_at=False)
-
-
 def collect_seasons(spark: SparkSession, data_dir: str, start_year: int = 2018, end_year: int = 2024) -> DataFrame:
     """Results, qualifying and standings of a range of seasons as one tagged table.
 
@@ -434,19 +416,6 @@ def write_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.write_feature_splits(spark, labelled, new_folder(spark, "feature_splits"))
 
 
-def prepare_race_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed slices, current results, features and time split, written; then re-run unchanged."""
-    store_path = _results_store(spark, data_dir)
-    current_path = new_folder(spark, "current_results")
-    output = new_folder(spark, "prepared")
-    args = (
-        landed_results(spark, data_dir), _payloads(spark, data_dir), store_path, current_path, output,
-        new_folder(spark, "quarantine/results"),
-    )
-    prepare.prepare_race_dataset(spark, *args)
-    return prepare.prepare_race_dataset(spark, *args)
-
-
 # ---------------------------------------------------------------- news and retrieval
 
 NEWS_AS_OF = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc)
