@@ -446,15 +446,16 @@ def corpus_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_news_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the news documents with the hashed encoder and append them to a stored copy of the corpus."""
-    folder = new_folder(spark, "corpus")
-    stored = read_table(spark, data_dir, "news_corpus")
-    corpus_io.write_corpus(stored, folder)
+    """The stored corpus extended with the news documents, encoded by the hashed encoder.
+
+    Vectors take the stored corpus's width; new documents are scaled to unit
+    length.  Store the result with ``write_corpus`` to keep it.
+    """
+    stored = corpus_io.read_corpus_table(read_table(spark, data_dir, "news_corpus"))
     dim = stored.agg(F.max(F.size("embedding"))).first()[0] or 384
     docs = news.news_to_documents(read_table(spark, data_dir, "news_articles"))
     encoded = retrieval.hashed_embeddings(docs, dim).drop("url")
-    corpus_io.write_corpus(corpus_io.read_corpus(spark, folder).unionByName(encoded), folder + "-extended")
-    return corpus_io.read_corpus(spark, folder + "-extended")
+    return retrieval.extend_corpus(stored, encoded).select(*stored.columns)
 
 
 def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
