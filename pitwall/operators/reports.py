@@ -385,3 +385,54 @@ QUALIFYING_TO_RACE_GAIN_SQL = CURRENT_RESULTS_CTE + """
 SELECT driver_id, count(*) AS races, avg(gain) AS avg_places_gained, max(gain) AS best_places_gained
 FROM B GROUP BY driver_id
 """
+
+
+def team_season_form(results: DataFrame) -> DataFrame:
+    """Per team and round of a series season: round points, running points, wins and podiums, and rank.
+
+    ``rank`` orders the teams with a result in that round by running points
+    (ties to the smaller team id); ``rank_change`` is the previous round's rank
+    minus this one (positive when the team climbed), NULL in the team's first
+    round.  Rounds are first summed per team (map-side combined), then all
+    windows share one shuffle by series season.
+    """
+    per_round = results.groupBy("series", "season", "constructor_id", "round").agg(
+        F.sum("points").alias("round_points"),
+        F.count_if(F.col("position") == 1).alias("_wins"),
+        F.count_if(F.col("position") <= 3).alias("_podiums"),
+    ).repartition("series", "season")
+    team = Window.partitionBy("series", "season", "constructor_id").orderBy("round")
+    upto = team.rowsBetween(Window.unboundedPreceding, 0)
+    df = per_round.select(
+        "series", "season", "constructor_id", "round", "round_points",
+        F.sum("round_points").over(upto).alias("cumulative_points"),
+        F.sum("_wins").over(upto).cast("long").alias("cumulative_wins"),
+        F.sum("_podiums").over(upto).cast("long").alias("cumulative_podiums"),
+    )
+    standing = Window.partitionBy("series", "season", "round").orderBy(F.col("cumulative_points").desc(), "constructor_id")
+    df = df.withColumn("rank", F.row_number().over(standing).cast("int"))
+    df = df.withColumn("rank_change", (F.lag("rank").over(team) - F.col("rank")).cast("int"))
+    return df
+
+
+TEAM_SEASON_FORM_SQL = CURRENT_RESULTS_CTE + """
+, P AS (
+  SELECT series, season, constructor_id, round, sum(points) AS round_points,
+         count(*) FILTER (WHERE position = 1) AS wins, count(*) FILTER (WHERE position <= 3) AS podiums
+  FROM R GROUP BY series, season, constructor_id, round
+), C AS (
+  SELECT series, season, constructor_id, round, round_points,
+         sum(round_points) OVER (PARTITION BY series, season, constructor_id ORDER BY round) AS cumulative_points,
+         sum(wins) OVER (PARTITION BY series, season, constructor_id ORDER BY round) AS cumulative_wins,
+         sum(podiums) OVER (PARTITION BY series, season, constructor_id ORDER BY round) AS cumulative_podiums
+  FROM P
+), K AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY series, season, round ORDER BY cumulative_points DESC, constructor_id)
+                 AS INT) AS rank
+  FROM C
+)
+SELECT series, season, constructor_id, round, round_points, cumulative_points, CAST(cumulative_wins AS BIGINT)
+       AS cumulative_wins, CAST(cumulative_podiums AS BIGINT) AS cumulative_podiums, rank,
+       CAST(lag(rank) OVER (PARTITION BY series, season, constructor_id ORDER BY round) - rank AS INT) AS rank_change
+FROM K
+"""

@@ -692,3 +692,8 @@ def lap_pace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed, throttle and braking statistics per session and car."""
     return live.telemetry_session_stats(read_table(spark, data_dir, "car_samples"))
+
+
+def team_season_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams' running points, wins, podiums and standing, round by round."""
+    return reports.team_season_form(current_typed_results(spark, data_dir))
