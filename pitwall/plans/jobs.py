@@ -605,13 +605,12 @@ def stream_news_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecasting_inputs(spark: SparkSession, data_dir: str):
-    """Feature table and labelled samples, both written once and read back."""
+    """Labelled feature table, scales and samples; the time split writes the features once."""
     features = feature_plan.build_race_features(current_typed_results(spark, data_dir))
-    features = storage.materialize(features, "features")
     labelled = splits.time_split(features)
     scales = storage.materialize(model.target_scales(labelled), "scales")
     samples = storage.materialize(model.labelled_samples(labelled, scales=scales), "samples")
-    return features, samples, scales
+    return labelled.drop("split"), samples, scales
 
 
 def _fitted(spark: SparkSession, data_dir: str):
