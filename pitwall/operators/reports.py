@@ -436,3 +436,43 @@ SELECT series, season, constructor_id, round, round_points, cumulative_points, C
        CAST(lag(rank) OVER (PARTITION BY series, season, constructor_id ORDER BY round) - rank AS INT) AS rank_change
 FROM K
 """
+
+
+def teammate_battles(results: DataFrame) -> DataFrame:
+    """Per driver and series season: races against teammates and the share finished ahead of all of them.
+
+    Within each race and team, classified results (non-NULL position) are
+    ranked by position (ties to the smaller driver id); a race counts when the
+    team classified at least two drivers.  The window groups one team in one
+    race, so their size is the team's entry count; no driver pairs are formed.
+    """
+    classified = results.where(F.col("position").isNotNull())
+    team_race = Window.partitionBy("series", "season", "round", "constructor_id")
+    ranked = classified.select(
+        "driver_id", "series", "season",
+        F.row_number().over(team_race.orderBy("position", "driver_id")).alias("_team_rank"),
+        F.count(F.lit(1)).over(team_race).alias("_team_size"),
+    )
+    with_mate = F.col("_team_size") >= 2
+    out = ranked.groupBy("driver_id", "series", "season").agg(
+        F.count_if(with_mate).alias("races_with_teammate"),
+        F.count_if(with_mate & (F.col("_team_rank") == 1)).alias("races_ahead"),
+    )
+    share = F.when(F.col("races_with_teammate") > 0, F.col("races_ahead") / F.col("races_with_teammate"))
+    return out.withColumn("ahead_share", share)
+
+
+TEAMMATE_BATTLES_SQL = CURRENT_RESULTS_CTE + """
+, K AS (
+  SELECT driver_id, series, season,
+         row_number() OVER (PARTITION BY series, season, round, constructor_id ORDER BY position, driver_id) AS team_rank,
+         count(*) OVER (PARTITION BY series, season, round, constructor_id) AS team_size
+  FROM R WHERE position IS NOT NULL
+)
+SELECT driver_id, series, season, count(*) FILTER (WHERE team_size >= 2) AS races_with_teammate,
+       count(*) FILTER (WHERE team_size >= 2 AND team_rank = 1) AS races_ahead,
+       CASE WHEN count(*) FILTER (WHERE team_size >= 2) > 0
+            THEN count(*) FILTER (WHERE team_size >= 2 AND team_rank = 1) / count(*) FILTER (WHERE team_size >= 2)
+       END AS ahead_share
+FROM K GROUP BY driver_id, series, season
+"""

@@ -696,3 +696,8 @@ def telemetry_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_season_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams' running points, wins, podiums and standing, round by round."""
     return reports.team_season_form(current_typed_results(spark, data_dir))
+
+
+def teammate_battles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races against teammates and the share finished ahead of them, per driver and series season."""
+    return reports.teammate_battles(current_typed_results(spark, data_dir))
