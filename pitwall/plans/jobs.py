@@ -35,10 +35,17 @@ def landed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "race_results")
 
 
-def current_typed_results(spark: SparkSession, data_dir: str, keep_ingested_at: bool = False) -> DataFrame:
-    """The current results, typed: the input of every feature and report job."""
+def current_typed_results(
+    spark: SparkSession, data_dir: str, keep_ingested_at: bool = False, written: bool = False
+) -> DataFrame:
+    """The current results, typed: the input of every feature and report job.
+
+    With ``written=True`` they are written once and read back, for jobs that
+    read them more than once.
+    """
     current = cleaning.current_results(landed_results(spark, data_dir))
-    return cleaning.coerce_results(current, keep_ingested_at=keep_ingested_at)
+    typed = cleaning.coerce_results(current, keep_ingested_at=keep_ingested_at)
+    return storage.materialize(typed, "current_typed") if written else typed
 
 
 # ---------------------------------------------------------------- cleaning
@@ -196,7 +203,7 @@ def season_champions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_race_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix of the busiest series season (most results; ties to the smallest name)."""
-    results = current_typed_results(spark, data_dir)
+    results = current_typed_results(spark, data_dir, written=True)
     pick = (
         results.groupBy("series", "season").count()
         .orderBy(F.col("count").desc(), "series", "season").first()
@@ -214,7 +221,7 @@ def points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compares the two drivers with the most results (ties to the smallest id)."""
-    results = current_typed_results(spark, data_dir)
+    results = current_typed_results(spark, data_dir, written=True)
     top = results.groupBy("driver_id").count().orderBy(F.col("count").desc(), "driver_id").limit(2).collect()
     return reports.compare_drivers(results, top[0]["driver_id"], top[1]["driver_id"])
 
@@ -224,7 +231,7 @@ def grid_vs_finish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def form_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    results = current_typed_results(spark, data_dir)
+    results = current_typed_results(spark, data_dir, written=True)
     return reports.form_report(reports.driver_statistics(results), reports.recent_form(results))
 
 
@@ -511,7 +518,7 @@ def accuracy_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    results = current_typed_results(spark, data_dir)
+    results = current_typed_results(spark, data_dir, written=True)
     return forecasting.history_with_forecast(results, forecasting.empirical_quantile_forecast(results))
 
 
@@ -519,7 +526,7 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _explain_inputs(spark: SparkSession, data_dir: str):
-    results = current_typed_results(spark, data_dir)
+    results = current_typed_results(spark, data_dir, written=True)
     forecasts = explain.next_race_forecasts(forecasting.empirical_quantile_forecast(results), results)
     requests = read_table(spark, data_dir, "retrieval_requests")
     corpus = read_table(spark, data_dir, "news_corpus")
@@ -528,7 +535,7 @@ def _explain_inputs(spark: SparkSession, data_dir: str):
 
 
 def summarize_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    results = current_typed_results(spark, data_dir)
+    results = current_typed_results(spark, data_dir, written=True)
     forecasts = explain.next_race_forecasts(forecasting.empirical_quantile_forecast(results), results)
     return explain.summarize_forecasts(forecasts)
 
@@ -666,7 +673,7 @@ def variable_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explanations of the fitted model's next-race forecasts, written once and read back."""
     forecaster, features, _ = _fitted(spark, data_dir)
-    results = current_typed_results(spark, data_dir)
+    results = current_typed_results(spark, data_dir, written=True)
     forecasts = explain.next_race_forecasts(model.forecast(forecaster, features, n_races=1), results)
     requests = read_table(spark, data_dir, "retrieval_requests")
     corpus = read_table(spark, data_dir, "news_corpus")
