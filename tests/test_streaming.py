@@ -27,3 +27,22 @@ def test_feed_stream_lands_each_payload_once(spark, sf001):
     out = spark.read.parquet(f"{root}/rows")
     batch = jobs.stream_feed_payloads(spark, sf001)
     assert sorted(map(tuple, out.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_telemetry_landing_keeps_copies_and_restarts_cleanly(spark, sf001):
+    samples = read_table(spark, sf001, "car_samples")
+    root = new_folder(spark, "test_telemetry")
+    landed = f"{root}/landing"
+    first, second = samples.randomSplit([0.3, 0.7], seed=11)
+
+    def start():
+        return [landing.land_rows(spark, landed, samples.schema, f"{root}/sink", f"{root}/ck", ["session_key"])]
+
+    first.write.mode("append").parquet(landed)
+    landing.await_all(start())
+    second.write.mode("append").parquet(landed)
+    landing.await_all(start())
+    landing.await_all(start())
+    out = spark.read.schema(samples.schema).parquet(f"{root}/sink").select(*samples.columns)
+    assert out.count() == samples.count()
+    assert out.exceptAll(samples).count() == 0 and samples.exceptAll(out).count() == 0
