@@ -343,9 +343,9 @@ def export_race_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_driver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current results as CSV, then load the history of the driver with the most results."""
     folder = new_folder(spark, "results_csv")
-    current = cleaning.current_results(landed_results(spark, data_dir))
-    store.write_csv(current, folder)
-    pick = current.groupBy("driver_id").count().orderBy(F.col("count").desc(), "driver_id").first()["driver_id"]
+    store.write_csv(cleaning.current_results(landed_results(spark, data_dir)), folder)
+    exported = store.read_csv(spark, folder)
+    pick = exported.groupBy("driver_id").count().orderBy(F.col("count").desc(), "driver_id").first()["driver_id"]
     return store.read_driver_history(spark, folder, pick)
 
 
