@@ -27,6 +27,8 @@ from pitwall.storage import materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
+# Single-precision weights leave a similarity this close to its true value.
+ROUNDING = 1e-6
 BANDS, ROWS = 16, 3
 # Document frequencies are counted in this many slots, so their size never grows with the corpus.
 SLOTS = 1 << 20
@@ -244,6 +246,7 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     white space) link with nothing.  Rows that share a ``doc_id`` get the same
     class.  Only ``doc_id`` and ``text`` are read.
     """
+    min_similarity -= ROUNDING
     weights = rarity(docs)
     signed = materialize(sign(docs, weights), "signatures")
     firsts = signed.groupBy("words").agg(F.min("doc_id").alias("first"))
