@@ -87,29 +87,20 @@ RULES = (
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = ORDER_SAMPLE_ROWS) -> tuple[Rule, ...]:
-    """Rules by falling rejections per second, measured on at most ``sample_rows`` rows.
+    """Rules by falling rejections per second, measured on the first ``sample_rows`` rows.
 
-    Each rule is timed on a block of its own, so it pays for all that it needs.
-    An empty table leaves the order as given.
+    The sample is read from as few partitions as hold it.  Each rule is timed
+    on a block of its own, so it pays for all that it needs.  An empty table
+    leaves the order as given.
     """
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, block in text_blocks(batch):
-                for i, rule in enumerate(rules):
-                    own = TextBlock(block.texts)
-                    began = time.perf_counter()
-                    rejected = int(rule.rejects(own).sum())
-                    yield pa.record_batch({
-                        "rule": pa.array([i], pa.int32()),
-                        "seconds": [time.perf_counter() - began],
-                        "rejected": pa.array([rejected], pa.int64()),
-                    })
-
-    sample = docs.select("text").limit(sample_rows)
-    sums = sample.mapInArrow(measure, "rule int, seconds double, rejected long").groupBy("rule").sum("seconds", "rejected")
-    gain = {r[0]: r[2] / max(r[1], 1e-9) for r in sums.collect()}
-    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: (-gain.get(i, 0.0), i)))
+    texts = pa.array([row.text for row in docs.select("text").take(sample_rows)], pa.string())
+    gain = []
+    for rule in rules:
+        began, rejected = time.perf_counter(), 0
+        for _, block in text_blocks(pa.record_batch({"text": texts})):
+            rejected += int(rule.rejects(block).sum())
+        gain.append(rejected / (time.perf_counter() - began))
+    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: (-gain[i], i)))
 
 
 def first_rejection(block: TextBlock, rules: tuple[Rule, ...]) -> np.ndarray:
