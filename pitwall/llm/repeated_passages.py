@@ -78,16 +78,37 @@ def _unpack(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> dict[s
     return {name: np.frombuffer(b"".join(values), dtype=kinds[name]) for name, values in found.items()}
 
 
-def _by_document(docs: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document with the bytes of its values."""
-    if not len(docs):
-        return
-    order = np.argsort(docs, kind="stable")
-    docs, values = docs[order], values[order]
-    bounds = [0, *(np.flatnonzero(np.diff(docs)) + 1).tolist(), len(docs)]
-    found = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-    for i in range(0, len(found), 50_000):
-        yield pa.record_batch({"doc": pa.array(docs[bounds[:-1]][i : i + 50_000]), "found": pa.array(found[i : i + 50_000], pa.binary())})
+def _to_documents(doc: np.ndarray, found: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Findings packed by where their documents are gathered."""
+    return _pack(mix(doc.astype(np.uint64)), {"doc": doc, "found": found}, parts).select(["part", "doc", "found"])
+
+
+def _gather(packed: DataFrame, kind: type, join) -> DataFrame:
+    """One row per document, ``key`` and ``found``: the bytes of ``join`` of all its findings, in order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _unpack(batches, {"doc": np.int64, "found": kind})
+        order = np.lexsort((rows["found"], rows["doc"]))
+        doc, found = rows["doc"][order], rows["found"][order]
+        first = _runs(doc)[0]
+        bounds = [*first.tolist(), len(doc)]
+        for i in range(0, len(first), 20_000):
+            cuts = bounds[i : i + 20_001]
+            values = [join(found[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+            yield pa.record_batch({"key": pa.array(doc[first[i : i + 20_000]]), "found": pa.array(values, pa.binary())})
+
+    return packed.repartition("part").mapInArrow(run, "key long, found binary")
+
+
+def covered(starts: np.ndarray) -> np.ndarray:
+    """Begin and end of each run of words that stretches of ``DEPTH`` words from the sorted ``starts`` cover."""
+    gaps = np.flatnonzero(np.diff(starts) > DEPTH)
+    return np.stack([starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)] + DEPTH], axis=1).astype(np.int32)
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Add ``key``, the id that orders documents; a NULL ``doc_id`` comes last."""
+    return docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +122,7 @@ def _parts(docs: DataFrame) -> int:
 
 
 def shared_prefixes(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``prefixes``, the prefix nodes that the document shares with another one."""
+    """``key`` and ``found``, the prefix nodes that the document shares with another one."""
     parts = _parts(docs)
 
     def settle(ids: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
@@ -130,7 +151,7 @@ def shared_prefixes(docs: DataFrame) -> DataFrame:
                 starts, lowest = prefix_nodes(block)
                 of = block.word_text[starts]
                 new = np.concatenate([[True], (lowest[1:] != lowest[:-1]) | (of[1:] != of[:-1])]) if len(lowest) else np.zeros(0, bool)
-                ids.append(_ids(part, "doc_id")[of[new]])
+                ids.append(_ids(part, "key")[of[new]])
                 nodes.append(lowest[new])
                 words += len(block.word_text)
                 if words > CHUNK_WORDS:
@@ -143,24 +164,24 @@ def shared_prefixes(docs: DataFrame) -> DataFrame:
         rows = _unpack(batches, {"node": np.uint64, "doc": np.int64, "state": np.int8})
         node, doc, state = rows["node"], rows["doc"], rows["state"]
         known = state == 1
-        yield from _by_document(doc[known], node[known])
+        yield _to_documents(doc[known], node[known], parts)
         node, doc, state = node[~known], doc[~known], state[~known]
         order = np.argsort(node, kind="stable")
         node, doc, state = node[order], doc[order], state[order]
         starts, run = _runs(node)
         if len(node):
             shared = (np.bincount(run, minlength=len(starts))[run] > 1) & (state == 0)
-            yield from _by_document(doc[shared], node[shared])
+            yield _to_documents(doc[shared], node[shared], parts)
 
-    filed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(file, "part int, node binary, doc binary, state binary")
-    found = filed.repartition("part").mapInArrow(compare, "doc long, found binary")
-    return found.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list("found").alias("prefixes"))
+    filed = docs.select("key", "text").mapInArrow(file, "part int, node binary, doc binary, state binary")
+    found = filed.repartition("part").mapInArrow(compare, "part int, doc binary, found binary")
+    return _gather(found, np.uint64, lambda nodes: nodes)
 
 
-def repeated_starts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``starts``: where a stretch starts that also starts in a document of smaller id.
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """``key`` and ``found``: the runs of words whose stretches also start in a document of smaller key.
 
-    ``docs`` needs ``doc_id`` and ``text``.
+    ``docs`` needs ``key`` and ``text``.
     """
     parts = _parts(docs)
     kinds = {"nodes": np.uint64, "more": np.uint32, "doc": np.int64, "start": np.int32}
@@ -188,7 +209,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
         items, words = [], 0
         for batch in batches:
             for part, block in text_blocks(batch):
-                shared = [np.frombuffer(b"".join(x), dtype=np.uint64) for x in part.column(part.schema.get_field_index("prefixes")).to_pylist()]
+                shared = [np.frombuffer(x, dtype=np.uint64) for x in part.column(part.schema.get_field_index("found")).to_pylist()]
                 of = np.repeat(np.arange(len(shared)), [len(x) for x in shared])
                 wanted = mix(np.concatenate(shared) + mix(of.astype(np.uint64)))
                 starts, lowest = prefix_nodes(block)
@@ -197,7 +218,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
                 doc = block.word_text[starts]
                 node = ngram_hashes(block.word_hashes, DEPTH)[starts]
                 more = (ngram_hashes(block.word_hashes, DEPTH, seed=2)[starts] >> np.uint64(32)).astype(np.uint32)
-                items.append((node, more, _ids(part, "doc_id")[doc], (starts - block.first_word[doc]).astype(np.int32)))
+                items.append((node, more, _ids(part, "key")[doc], (starts - block.first_word[doc]).astype(np.int32)))
                 words += len(starts)
                 if words > CHUNK_WORDS:
                     yield settle(items)
@@ -208,15 +229,16 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _unpack(batches, kinds)
         settled = rows["start"] < 0
-        yield from _by_document(rows["doc"][settled], -1 - rows["start"][settled])
+        yield _to_documents(rows["doc"][settled], -1 - rows["start"][settled], parts)
         node, more, doc, start = (rows[name][~settled] for name in kinds)
         later = first_documents(node, more, doc)
-        yield from _by_document(doc[later], start[later])
+        yield _to_documents(doc[later], start[later], parts)
 
-    known = docs.join(shared_prefixes(docs), "doc_id").select(F.col("doc_id").cast("long"), "text", "prefixes")
+    # All columns go along: the shuffle of the texts is then the one that removal uses again.
+    known = docs.join(shared_prefixes(docs), "key")
     extended = known.mapInArrow(extend, "part int, nodes binary, more binary, doc binary, start binary")
-    found = extended.repartition("part").mapInArrow(compare, "doc long, found binary")
-    return found.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list("found").alias("starts"))
+    found = extended.repartition("part").mapInArrow(compare, "part int, doc binary, found binary")
+    return _gather(found, np.int32, covered)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -224,21 +246,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Adds to every row of ``docs`` ``n_words``, ``n_removed`` and ``kept_text``,
     the words left, joined by one space.  Stretches are judged on the texts
-    as given, not on what is left of them.  A NULL text has no words.  Rows
-    that share a ``doc_id`` do not count as earlier than each other.
+    as given, not on what is left of them.  A NULL text has no words, and a NULL
+    ``doc_id`` counts as the largest.  Rows that share a ``doc_id`` do not count
+    as earlier than each other.
     """
     columns = docs.columns
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, block in text_blocks(batch):
-                gone = np.zeros(len(block.word_text) + DEPTH, dtype=bool)
-                lists = part.column(part.schema.get_field_index("starts")).to_pylist()
-                starts = [np.frombuffer(b"".join(x or []), dtype=np.int32) + f for x, f in zip(lists, block.first_word.tolist())]
-                starts = np.concatenate(starts).astype(np.int64)
-                for i in range(DEPTH):
-                    gone[starts + i] = True
-                gone = gone[: len(block.word_text)]
+                lists = part.column(part.schema.get_field_index("found")).to_pylist()
+                runs = np.concatenate([np.frombuffer(x or b"", dtype=np.int32) + f for x, f in zip(lists, block.first_word.tolist())])
+                edges = np.zeros(len(block.word_text) + 1, dtype=np.int32)
+                np.add.at(edges, runs[0::2], 1)
+                np.add.at(edges, runs[1::2], -1)
+                gone = np.cumsum(edges)[:-1] > 0
                 removed = np.bincount(block.word_text[gone], minlength=block.n)
                 # Keep the bytes of each word left and the space put after it.
                 begin, end = (x[~gone] for x in block.spans)
@@ -257,7 +279,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 )
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    marked = docs.join(repeated_starts(docs), "doc_id", "left").select(*columns, "starts")
+    own = keyed(docs)
+    marked = own.join(repeated_runs(own), "key", "left").select(*columns, "found")
     return marked.mapInArrow(apply, f"{schema}, n_words long, n_removed long, kept_text string")
 
 
