@@ -27,16 +27,15 @@ def apply_quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     It learns from the stored documents, as most poor ones are gone from ``docs``.
     """
-    labels = read_table(spark, sf_dir, "labels")
-    labelled = read_table(spark, sf_dir, "documents").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    model = quality_model.train(quality_model.describe(labelled), labels)
+    described = quality_model.describe(read_table(spark, sf_dir, "documents"))
+    model = quality_model.train(described, read_table(spark, sf_dir, "labels"))
     return quality_model.filter_documents(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of the smallest id of each near-duplicate class."""
     kept = near_duplicates.duplicate_classes(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

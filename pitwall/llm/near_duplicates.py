@@ -258,7 +258,8 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     pairs = filed.join(led, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     pairs = materialize(pairs, "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    items = materialize(elements(docs.select("doc_id", "text").join(wanted, "doc_id")), "shingles")
+    # The wanted ids grow with the corpus, so they are merged with the texts, never broadcast.
+    items = materialize(elements(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")), "shingles")
 
     # Two texts within reach of each other lie at most twice that far from a third one beside either.
     compared = materialize(compare_pairs(pairs, items, weights).where(F.col("similarity") >= 2 * min_similarity - 1), "compared")
