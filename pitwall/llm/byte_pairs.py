@@ -204,6 +204,14 @@ def gather_runs(values: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> t
     return values[steps], lengths
 
 
+class Numbering(dict):
+    """Numbers keys in the order in which they are first looked up."""
+
+    def __missing__(self, key) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class TextCoder:
     """Encodes texts chunk by chunk and remembers the ids of each distinct chunk.
 
@@ -217,7 +225,7 @@ class TextCoder:
 
     def forget(self) -> None:
         # A plain key stands for the chunk after a space, a tuple for a chunk without one.
-        self.codes: dict = {}
+        self.codes = Numbering()
         self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def chunks(self, text: str) -> list:
@@ -234,8 +242,6 @@ class TextCoder:
         codes, known, used = self.codes, len(self.codes), []
         for text in texts:
             parts = self.chunks(text)
-            for part in set(parts).difference(codes):
-                codes[part] = len(codes)
             used.append(np.fromiter(map(codes.__getitem__, parts), np.int32, len(parts)))
         self._learn(list(codes)[known:])
         ids, lengths = gather_runs(self.ids, self.offsets, np.concatenate(used))

@@ -10,6 +10,7 @@ rows within a partition: tokenising and packing need no shuffle.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.byte_pairs import REMEMBERED, gather_runs
+from pitwall.llm.byte_pairs import REMEMBERED, Numbering, gather_runs
 from pitwall.llm.textblock import slices
 from pitwall.sources.tables import read_table
 
@@ -30,6 +31,7 @@ END_OF_DOCUMENT = 1
 GROUP_BYTES = 1 << 24
 
 _MARK = "\x01"
+_FINAL = frozenset(",.;:!?")
 
 
 def piece_cost(tokens: np.ndarray | int, capacity: int = SEQUENCE_TOKENS) -> np.ndarray | float:
@@ -90,7 +92,12 @@ def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> dict[str, np.n
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, applied once to each distinct chunk between spaces and line feeds."""
+    """A tokenizer that drops case and white space, applied once to each distinct word.
+
+    Texts are cut at spaces and line feeds, and a plain word loses its case and
+    a final mark before it is looked up; the tokenizer itself treats these
+    parts apart as well.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
@@ -98,10 +105,17 @@ class WordTokenizer:
 
         self.model = Tokenizer.from_str(definition)
         self.mark = self.model.encode(_MARK, add_special_tokens=False).ids
+        # Whether an id ends a word, where the vocabulary tells.
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.model.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.codes: dict[str, int] = {"": 0}
+        self.codes = Numbering()  # chunks between white space
+        self.first, self.second = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.words = Numbering({"": 0})  # what chunks are made of
         self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(2, np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -111,30 +125,58 @@ class WordTokenizer:
         codes, known, used = self.codes, len(self.codes), []
         for text in texts:
             parts = text.replace("\n", " ").split(" ")
-            for part in set(parts).difference(codes):
-                codes[part] = len(codes)
             used.append(np.fromiter(map(codes.__getitem__, parts), np.int32, len(parts)))
         self._learn(list(codes)[known:])
-        ids, lengths = gather_runs(self.ids, self.offsets, np.concatenate(used))
+        chunks = np.concatenate(used)
+        words = np.stack([self.first[chunks], self.second[chunks]], axis=1).ravel()
+        ids, lengths = gather_runs(self.ids, self.offsets, words)
         total = np.concatenate([[0], np.cumsum(lengths)])
-        return ids, np.diff(total[np.concatenate([[0], np.cumsum([len(u) for u in used])])])
+        return ids, np.diff(total[2 * np.concatenate([[0], np.cumsum([len(u) for u in used])])])
 
     def _learn(self, chunks: list[str]) -> None:
-        """Tokenise new chunks many at a time, parted by a mark of one known id."""
-        for start in range(0, len(chunks), 1000):
-            part = chunks[start : start + 1000]
-            if len(self.mark) == 1 and _MARK not in "".join(part):
-                found = self.model.encode_batch_fast([f" {_MARK} ".join([*part, ""])], add_special_tokens=False)[0].ids
-                ids = np.array(found, dtype=np.uint32)
+        words, known = self.words, len(self.words)
+        first, second = [], []
+        for chunk in chunks:
+            stem, end = (chunk[:-1], chunk[-1]) if chunk[-1:] in _FINAL else (chunk, "")
+            if stem.isalpha() and "\u03a3" not in stem:  # a final sigma depends on its place
+                stem = stem.lower()
+            else:
+                stem, end = chunk, ""
+            first.append(words[stem])
+            second.append(words[end])
+        self.first = np.concatenate([self.first, np.array(first, np.int32)])
+        self.second = np.concatenate([self.second, np.array(second, np.int32)])
+        fresh = list(words)[known:]
+        plain = np.fromiter(map(str.isalpha, fresh), bool, len(fresh))
+        order = np.argsort(~plain, kind="stable")  # plain words together
+        ids, lengths = self._tokenise([fresh[i] for i in order.tolist()])
+        ids, lengths = gather_runs(ids, np.concatenate([[0], np.cumsum(lengths)]), np.argsort(order))
+        self.ids = np.concatenate([self.ids, ids])
+        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])
+
+    def _tokenise(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and their number per word; many words go at a time, parted by their end tokens or by a mark of one known id."""
+        found = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
+        for start in range(0, len(words), 1000):
+            part = words[start : start + 1000]
+            text = " ".join(part)
+            if self.ends_word.any() and "".join(part).isalpha():
+                ids = self._ids(text)
+                ends = np.flatnonzero(self.ends_word[ids]) + 1
+            elif len(self.mark) == 1 and _MARK not in text:
+                ids = self._ids(f" {_MARK} ".join([*part, ""]))
                 marks = ids == self.mark[0]
                 ends = np.flatnonzero(marks) - np.arange(int(marks.sum()))
                 ids = ids[~marks]
             else:
-                each = [e.ids for e in self.model.encode_batch_fast(part, add_special_tokens=False)]
-                ids = np.array([i for e in each for i in e], dtype=np.uint32)
-                ends = np.cumsum([len(e) for e in each])
-            self.offsets = np.concatenate([self.offsets, self.offsets[-1] + ends])
-            self.ids = np.concatenate([self.ids, ids])
+                each = [self._ids(word) for word in part]
+                ids, ends = np.concatenate(each), np.cumsum([len(e) for e in each])
+            found.append((ids, np.diff(ends, prepend=0)))
+        ids, lengths = (np.concatenate(x) for x in zip(*found))
+        return ids, lengths
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
 
 def pack_documents(
