@@ -91,6 +91,13 @@ def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> dict[str, np.n
     }
 
 
+def word_ends(definition: str) -> list[int]:
+    """The ids that end a word, where the vocabulary of a tokenizer tells."""
+    model = json.loads(definition)["model"]
+    suffix = model.get("end_of_word_suffix")
+    return [i for token, i in model["vocab"].items() if token.endswith(suffix)] if suffix else []
+
+
 class WordTokenizer:
     """A tokenizer that drops case and white space, applied once to each distinct word.
 
@@ -99,17 +106,14 @@ class WordTokenizer:
     parts apart as well.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_ids: list[int] | None = None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_str(definition)
         self.mark = self.model.encode(_MARK, add_special_tokens=False).ids
-        # Whether an id ends a word, where the vocabulary tells.
-        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-        vocabulary = self.model.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.ends_word = np.zeros(self.model.get_vocab_size(), dtype=bool)
+        self.ends_word[end_ids if end_ids is not None else word_ends(definition)] = True
         self.forget()
 
     def forget(self) -> None:
@@ -136,14 +140,19 @@ class WordTokenizer:
     def _learn(self, chunks: list[str]) -> None:
         words, known = self.words, len(self.words)
         first, second = [], []
+        final_sigma = "\u03a3" in "".join(chunks)  # its small letter depends on its place
         for chunk in chunks:
-            stem, end = (chunk[:-1], chunk[-1]) if chunk[-1:] in _FINAL else (chunk, "")
-            if stem.isalpha() and "\u03a3" not in stem:  # a final sigma depends on its place
-                stem = stem.lower()
+            end = ""
+            if final_sigma:
+                stem = chunk
+            elif chunk.isalpha():
+                stem = chunk.lower()
+            elif chunk[-1:] in _FINAL and chunk[:-1].isalpha():
+                stem, end = chunk[:-1].lower(), chunk[-1]
             else:
-                stem, end = chunk, ""
+                stem = chunk
             first.append(words[stem])
-            second.append(words[end])
+            second.append(words[end] if end else 0)
         self.first = np.concatenate([self.first, np.array(first, np.int32)])
         self.second = np.concatenate([self.second, np.array(second, np.int32)])
         fresh = list(words)[known:]
@@ -157,8 +166,8 @@ class WordTokenizer:
     def _tokenise(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words and their number per word; many words go at a time, parted by their end tokens or by a mark of one known id."""
         found = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
-        for start in range(0, len(words), 1000):
-            part = words[start : start + 1000]
+        for start in range(0, len(words), 5000):
+            part = words[start : start + 5000]
             text = " ".join(part)
             if self.ends_word.any() and "".join(part).isalpha():
                 ids = self._ids(text)
@@ -191,10 +200,11 @@ def pack_documents(
     read.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        text = file.read()
+    definition = docs.sparkSession.sparkContext.broadcast((text, word_ends(text)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = WordTokenizer(*definition.value)
         sequence = TaskContext.get().partitionId() << 36
         for batch in batches:
             texts = batch.column(1)
