@@ -22,17 +22,17 @@ DNF_PATTERN = "(?i)(retired|accident|collision)"
 def current_results(landed: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Latest version of every result: the row with the greatest ``ingested_at``.
 
-    Exact copies count once.  Rows of one key that share the greatest
-    ``ingested_at`` are ordered by their remaining columns so reruns pick the
-    same one.  ``row_number() == 1`` is planned with a partial group limit
+    Exact copies count once; of different rows that share the greatest
+    ``ingested_at`` any one is kept.  Only the key and ``ingested_at`` take part
+    in the choice, so a job reads no other columns than it uses.
+    ``row_number() == 1`` is planned with a partial group limit
     before the shuffle: each map task keeps one row per key, so a result
     re-delivered any number of times sends one row per task across the
     network, never a hot group to a single reducer.
     """
     key = key or RESULT_KEY
     require_columns(landed, key + ["ingested_at"], "current_results")
-    tie_break = [F.col(c).asc_nulls_last() for c in landed.columns if c not in key and c != "ingested_at"]
-    w = Window.partitionBy(*key).orderBy(F.col("ingested_at").desc_nulls_last(), *tie_break)
+    w = Window.partitionBy(*key).orderBy(F.col("ingested_at").desc_nulls_last())
     return landed.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
 
 

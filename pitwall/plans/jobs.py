@@ -23,7 +23,7 @@ from pitwall.operators import forecast as forecasting
 from pitwall.operators import model
 from pitwall.plans import features as feature_plan
 from pitwall.plans import prepare
-from pitwall.schemas import RESULT_KEY, TYPED_RESULTS
+from pitwall.schemas import CAR_SAMPLES, FEED_PAYLOADS, NEWS_ARTICLES, RESULT_KEY, TYPED_RESULTS
 from pitwall.sources import corpus as corpus_io
 from pitwall.sources import feed, live, news, store
 from pitwall.sources.tables import read_table
@@ -244,7 +244,7 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Flat landed results rows of the latest valid results payloads, and the quarantine."""
-    parsed = feed.parse_payloads(_payloads(spark, data_dir), "results")
+    parsed = feed.judge_payloads(_payloads(spark, data_dir), "results")
     return feed.results_as_landed(feed.latest_valid(parsed, "results")), feed.quarantine(parsed)
 
 
@@ -272,7 +272,7 @@ def ingest_race_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest_feed(spark: SparkSession, data_dir: str, name: str, flatten, partition_by=None) -> DataFrame:
-    parsed = feed.parse_payloads(_payloads(spark, data_dir), name)
+    parsed = feed.judge_payloads(_payloads(spark, data_dir), name)
     rows = flatten(feed.latest_valid(parsed, name))
     _store(feed.quarantine(parsed), f"quarantine/{name}")
     path = _store(rows, f"{name}_feed", partition_by)
@@ -296,7 +296,7 @@ def ingest_lap_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasons each series offers within 1950-2024, from valid season payloads."""
-    parsed = feed.parse_payloads(_payloads(spark, data_dir), "seasons")
+    parsed = feed.judge_payloads(_payloads(spark, data_dir), "seasons")
     return feed.season_rows(parsed, start_year=1950, end_year=2024)
 
 
@@ -309,7 +309,7 @@ def collect_seasons(spark: SparkSession, data_dir: str, start_year: int = 2018,
     payloads = _payloads(spark, data_dir)
     parts = {}
     for name, flatten in (("results", None), ("qualifying", feed.qualifying_rows), ("standings", feed.standings_rows)):
-        parsed = feed.parse_payloads(payloads, name)
+        parsed = feed.judge_payloads(payloads, name)
         valid = feed.latest_valid(parsed, name)
         if flatten is None:
             rows = cleaning.coerce_results(feed.results_as_landed(valid), keep_ingested_at=False)
@@ -384,25 +384,16 @@ def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.read_telemetry(samples, pick["session_key"], pick["driver_number"])
 
 
-def _race_session_with_laps(spark: SparkSession, data_dir: str):
-    sessions = read_table(spark, data_dir, "race_sessions")
-    laps = read_table(spark, data_dir, "lap_times")
-    races = live.session_races(sessions)
-    with_laps = races.join(laps.select("series", "season", "round").distinct(), ["series", "season", "round"], "left_semi")
-    pick = with_laps.orderBy("session_key").first() or races.orderBy("session_key").first()
-    return sessions, laps, (pick["session_key"] if pick else -1)
-
-
 def read_session_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lap records of the first race session that has lap timing."""
-    sessions, laps, key = _race_session_with_laps(spark, data_dir)
-    return live.read_session_laps(laps, sessions, key)
+    """Lap records of the first session that has any."""
+    laps = read_table(spark, data_dir, "session_laps")
+    return live.read_session_laps(laps, laps.agg(F.min("session_key")).first()[0])
 
 
 def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running order of the first race session that has lap timing."""
-    sessions, laps, key = _race_session_with_laps(spark, data_dir)
-    return live.read_positions(laps, sessions, key)
+    """Running-order records of the first session that has any."""
+    positions = read_table(spark, data_dir, "session_positions")
+    return live.read_positions(positions, positions.agg(F.min("session_key")).first()[0])
 
 
 # ---------------------------------------------------------------- splits and preparation
@@ -581,7 +572,7 @@ def stream_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten results payloads as they land; a restart from the checkpoint adds nothing."""
     root = new_folder(spark, "stream_feed_payloads")
     source = _landing_source(data_dir, "feed_payloads")
-    schema = read_table(spark, data_dir, "feed_payloads").schema
+    schema = FEED_PAYLOADS
     _run_twice(lambda: landing.stream_feed_payloads(
         spark, source, schema, f"{root}/results", f"{root}/quarantine", f"{root}/checkpoint"
     ))
@@ -591,7 +582,7 @@ def stream_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_car_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land car telemetry partitioned by session; a restart from the checkpoint adds nothing."""
     root = new_folder(spark, "stream_car_samples")
-    schema = read_table(spark, data_dir, "car_samples").schema
+    schema = CAR_SAMPLES
     _run_twice(lambda: [landing.land_rows(
         spark, _landing_source(data_dir, "car_samples"), schema, f"{root}/sink", f"{root}/checkpoint", ["session_key"]
     )])
@@ -601,7 +592,7 @@ def stream_car_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_news_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land refreshed news partitioned by language; a restart from the checkpoint adds nothing."""
     root = new_folder(spark, "stream_news_refresh")
-    schema = read_table(spark, data_dir, "news_articles").schema
+    schema = NEWS_ARTICLES
     _run_twice(lambda: [landing.land_rows(
         spark, _landing_source(data_dir, "news_articles"), schema, f"{root}/sink", f"{root}/checkpoint", ["language"]
     )])
@@ -650,11 +641,7 @@ def forecaster_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "forecaster")
     model.save_forecaster(forecaster, folder)
     after = model.forecast(model.load_forecaster(spark, folder), features)
-    diff = before.alias("b").join(after.alias("a"), ["driver_id", "race_number"], "full_outer")
-    bad = diff.where(
-        F.col("a.predicted_points").isNull() != F.col("b.predicted_points").isNull()
-        | (F.abs(F.col("a.predicted_points") - F.col("b.predicted_points")) > 1e-9 * F.greatest(F.abs("b.predicted_points"), F.lit(1.0)))
-    )
+    bad = before.exceptAll(after.select(*before.columns)).unionByName(after.exceptAll(before.select(*after.columns)))
     if bad.limit(1).count():
         raise RuntimeError("reloaded forecaster gives different forecasts")
     return after

@@ -7,7 +7,7 @@ Parquet scan (and partition folders, when the table is partitioned by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,36 +25,15 @@ def read_telemetry(samples: DataFrame, session_key: int, driver_number: int) ->
     return samples.where((F.col("session_key") == session_key) & (F.col("driver_number") == driver_number))
 
 
-def session_races(sessions: DataFrame) -> DataFrame:
-    """Race sessions with the round they belong to.
+def read_session_laps(laps: DataFrame, session_key: int, driver_number: int | None = None) -> DataFrame:
+    """Lap records of one session, optionally of one car, as stored (copies and late rows stay)."""
+    rows = laps.where(F.col("session_key") == session_key)
+    return rows if driver_number is None else rows.where(F.col("driver_number") == driver_number)
 
-    A series season's race sessions are numbered in start order, which gives
-    the ``round`` of the results archive for the same series and year.
-    """
-    races = sessions.where(F.col("session_type") == "Race")
-    order = F.dense_rank().over(Window.partitionBy("series", "year").orderBy("date_start"))
-    return races.select(
-        "session_key", "meeting_key", "series", F.col("year").alias("season"), order.cast("int").alias("round")
-    )
-
-
-def read_session_laps(laps: DataFrame, sessions: DataFrame, session_key: int, driver_id: str | None = None) -> DataFrame:
-    """Lap records of one race session, optionally of one driver.
-
-    The session is matched to its race through ``session_races``; the lap table
-    is filtered on the race keys, which reach the scan as pushed filters.
-    """
-    race = session_races(sessions).where(F.col("session_key") == session_key)
-    rows = laps.join(race.select("session_key", "series", "season", "round"), ["series", "season", "round"], "inner")
-    if driver_id is not None:
-        rows = rows.where(F.col("driver_id") == driver_id)
-    return rows.select("session_key", "series", "season", "round", "lap", "driver_id", "position", "time")
 
-
-def read_positions(laps: DataFrame, sessions: DataFrame, session_key: int) -> DataFrame:
-    """Running order of one race session: each driver's position after every lap."""
-    rows = read_session_laps(laps, sessions, session_key)
-    return rows.select("session_key", "lap", "position", "driver_id").where(F.col("position").isNotNull())
+def read_positions(positions: DataFrame, session_key: int) -> DataFrame:
+    """Running-order records of one session, as stored."""
+    return positions.where(F.col("session_key") == session_key)
 
 
 # DuckDB statements of what the readers return on the stored tables, used to test them.
@@ -97,3 +76,7 @@ SELECT session_key, driver_number, count(*) AS samples, max(speed) AS top_speed,
        min(date) AS first_sample, max(date) AS last_sample
 FROM (SELECT DISTINCT * FROM car_samples) GROUP BY session_key, driver_number
 """
+
+# The first session with laps, and the first with running-order records.
+READ_SESSION_LAPS_SQL = "SELECT * FROM session_laps WHERE session_key = (SELECT min(session_key) FROM session_laps)"
+READ_POSITIONS_SQL = "SELECT * FROM session_positions WHERE session_key = (SELECT min(session_key) FROM session_positions)"

@@ -63,10 +63,10 @@ def flat_results_stream(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     contributes its rows once, whichever batch it arrives in; the state kept
     for this holds the request keys and a body hash.
     """
-    parsed = feed.parse_payloads(payloads, "results")
+    parsed = feed.judge_payloads(payloads, "results")
     valid = parsed.where(F.col("reason").isNull()).withColumn("_body_hash", F.sha2("body", 256))
     unique = valid.dropDuplicates(["series", "season", "round", "_body_hash"])
-    rows = coerce_results(feed.results_as_landed(unique), keep_ingested_at=False)
+    rows = coerce_results(feed.results_as_landed(feed.parse_bodies(unique)), keep_ingested_at=False)
     return rows, feed.quarantine(parsed)
 
 

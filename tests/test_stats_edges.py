@@ -45,7 +45,7 @@ def test_bucketed_quantiles_equal_direct_ones(spark):
     df = spark.createDataFrame(rows, "v double, w double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.975, 1.0]
     direct = stats.exact_quantiles(df, ["v", "w"], probs)
-    bucketed = stats.exact_quantiles(df, ["v", "w"], probs, direct_limit=2, buckets=16)
+    bucketed = stats.exact_quantiles(df, ["v", "w"], probs, buckets=16)
     values = sorted(v for v, _ in rows if v is not None)
     for p in probs:
         pos = (len(values) - 1) * p
