@@ -37,7 +37,9 @@ SPLIT_PATTERN = (
 # Where a space does not start a new pre-token: before more white space or at the end.
 _IDLE_SPACE = re.compile(r" (?:\s|\Z)")
 # Text encoded with one queue, and distinct chunks remembered by a task.
-BATCH_BYTES = 1 << 25
+BATCH_BYTES = 1 << 24
+# Chunks whose ids are written out at once.
+OUTPUT_CHUNKS = 400_000
 REMEMBERED = 1_000_000
 
 _NONE = np.int32(0x7FFFFFFF)
@@ -133,8 +135,8 @@ class BytePairs:
         first = (ends - lengths)[known]
         alive[first], ids[first] = True, whole[known]
         # Neighbours in the linked list; a sentinel at n has no pair on either side.
-        following = np.arange(1, n + 2)
-        before = np.arange(-1, n)
+        following = np.arange(1, n + 2, dtype=np.int32)
+        before = np.arange(-1, n, dtype=np.int32)
         rank_at = np.full(n + 1, _NONE, dtype=np.int32)
         queue = RankQueue(len(self.tokens))
         pairs = np.flatnonzero((of[1:] == of[:-1]) & merging[of[1:]]) if n > 1 else np.zeros(0, np.int64)
@@ -235,8 +237,8 @@ class TextCoder:
         parts[0] = (parts[0],)
         return parts
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in one array, and each text's offset in it."""
+    def encode(self, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For ranges of texts: start, end, their ids in one array, and the offsets of each text in it."""
         if len(self.codes) > REMEMBERED:
             self.forget()
         codes, known, used = self.codes, len(self.codes), []
@@ -244,9 +246,11 @@ class TextCoder:
             parts = self.chunks(text)
             used.append(np.fromiter(map(codes.__getitem__, parts), np.int32, len(parts)))
         self._learn(list(codes)[known:])
-        ids, lengths = gather_runs(self.ids, self.offsets, np.concatenate(used))
-        ends = np.concatenate([[0], np.cumsum([len(u) for u in used])])
-        return ids, np.concatenate([[0], np.cumsum(lengths)])[ends]
+        sizes = np.array([len(u) for u in used])
+        for start, end in slices(sizes, OUTPUT_CHUNKS):
+            ids, lengths = gather_runs(self.ids, self.offsets, np.concatenate(used[start:end]))
+            ends = np.concatenate([[0], np.cumsum(sizes[start:end])])
+            yield start, end, ids, np.concatenate([[0], np.cumsum(lengths)])[ends]
 
     def _learn(self, chunks: list) -> None:
         pieces: dict[str, int] = {}
@@ -273,11 +277,12 @@ def encode(docs: DataFrame, pairs: BytePairs, pattern: str = SPLIT_PATTERN, id_c
             texts = batch.column(1)
             sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
             for start, end in slices(sizes, BATCH_BYTES):
-                ids, ends = coder.encode([t or "" for t in texts.slice(start, end - start).to_pylist()])
-                out = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), end - start, [None, pa.py_buffer(ends.astype(np.int64) * 4), pa.py_buffer(ids.astype("<u4"))]
-                )
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), out.cast(pa.binary())], ["id", "ids"])
+                texts_here = [t or "" for t in texts.slice(start, end - start).to_pylist()]
+                for first, last, ids, ends in coder.encode(texts_here):
+                    buffers = [None, pa.py_buffer(ends.astype(np.int64) * 4), pa.py_buffer(ids.astype("<u4"))]
+                    out = pa.LargeBinaryArray.from_buffers(pa.large_binary(), last - first, buffers)
+                    rows = batch.column(0).slice(start + first, last - first)
+                    yield pa.RecordBatch.from_arrays([rows, out.cast(pa.binary())], ["id", "ids"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(id_column, "text").mapInArrow(run, f"id {kind}, ids binary").withColumnRenamed("id", id_column)
