@@ -262,12 +262,15 @@ class TextCoder:
         self.ids = np.concatenate([self.ids, ids])
 
 
-def encode(docs: DataFrame, pairs: BytePairs, pattern: str = SPLIT_PATTERN, id_column: str = "doc_id") -> DataFrame:
+def encode(
+    docs: DataFrame, pairs: BytePairs, pattern: str = SPLIT_PATTERN, id_column: str = "doc_id", decoded: bool = False
+) -> DataFrame:
     """Token ids of every whole text.
 
     Returns the id column and ``ids``, the ids as little-endian unsigned 32-bit
     integers in one binary value.  NULL and empty texts have no ids; repeated
-    rows are encoded each; special tokens are plain text.
+    rows are encoded each; special tokens are plain text.  With ``decoded`` the
+    ids are decoded again beside the encoder, as ``decode`` does for stored ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(pairs))
 
@@ -282,10 +285,15 @@ def encode(docs: DataFrame, pairs: BytePairs, pattern: str = SPLIT_PATTERN, id_c
                     buffers = [None, pa.py_buffer(ends.astype(np.int64) * 4), pa.py_buffer(ids.astype("<u4"))]
                     out = pa.LargeBinaryArray.from_buffers(pa.large_binary(), last - first, buffers)
                     rows = batch.column(0).slice(start + first, last - first)
-                    yield pa.RecordBatch.from_arrays([rows, out.cast(pa.binary())], ["id", "ids"])
+                    columns = {"id": rows, "ids": out.cast(pa.binary())}
+                    if decoded:
+                        again = [coder.pairs.decode(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+                        columns["decoded"] = pa.array(again, pa.binary())
+                    yield pa.record_batch(columns)
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, "text").mapInArrow(run, f"id {kind}, ids binary").withColumnRenamed("id", id_column)
+    schema = f"id {kind}, ids binary" + ", decoded binary" * decoded
+    return docs.select(id_column, "text").mapInArrow(run, schema).withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, pairs: BytePairs) -> DataFrame:
@@ -310,7 +318,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, ranks_path: str | None
     the environment variable ``TOKENIZER_DIR`` names.
     """
     pairs = BytePairs.load(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    both = decode(encode(read_table(spark, data_dir, "documents"), pairs), pairs)
+    both = encode(read_table(spark, data_dir, "documents"), pairs, decoded=True)
     return both.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

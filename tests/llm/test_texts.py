@@ -87,6 +87,8 @@ def test_byte_pairs_match_the_reference_encoder(docs, pairs):
         text = TEXTS[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == reference.encode_ordinary(text)
         assert bytes(row.decoded).decode() == text
+    stored, beside = byte_pairs.decode(byte_pairs.encode(docs, pairs), pairs), byte_pairs.encode(docs, pairs, decoded=True)
+    assert stored.exceptAll(beside).count() == 0
 
 
 def test_packing_places_every_id_once(docs):
