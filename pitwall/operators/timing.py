@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.parsing import parse_time_seconds
 from pitwall.functions.text import lap_label
+from pitwall.operators.cleaning import CURRENT_RESULTS_CTE
 
 
 def qualifying_times(qualifying: DataFrame) -> DataFrame:
@@ -114,3 +115,67 @@ SELECT g.series, g.season, g.round, g.driver_id, timed_laps, median_lap, best_la
           AND t.driver_id = g.driver_id AND t.t > g.median_lap + 10) AS slow_laps
 FROM g
 """
+
+
+# Times are compared to this many decimals: sums of minutes and seconds differ by less.
+TIME_DECIMALS = 9
+
+
+def fastest_lap_report(results: DataFrame) -> DataFrame:
+    """Per result: the driver's fastest lap, who holds the race's fastest lap, and the gap to it.
+
+    Equal times go to the smallest driver id.  A driver without a time has no
+    gap, and a race without any time has no holder.
+    """
+    secs = parse_time_seconds(F.col("fastest_lap_time"))
+    timed = results.select("series", "season", "round", "driver_id", secs.alias("fastest_lap_seconds"))
+    entry = F.struct(F.round("fastest_lap_seconds", TIME_DECIMALS), "driver_id", "fastest_lap_seconds")
+    best = F.min(F.when(F.col("fastest_lap_seconds").isNotNull(), entry))
+    held = timed.withColumn("_best", best.over(Window.partitionBy("series", "season", "round")))
+    return held.select(
+        *timed.columns, F.col("_best.driver_id").alias("holder_id"),
+        (F.col("fastest_lap_seconds") - F.col("_best.fastest_lap_seconds")).alias("gap_seconds"),
+    )
+
+
+def pit_stop_estimates(laps: DataFrame, threshold_seconds: float = 10.0) -> DataFrame:
+    """Per race and driver: laps that look like pit stops, their number and the time lost.
+
+    Such a lap takes more than ``threshold_seconds`` over the driver's median
+    lap of the race.  Exact repeats of a lap record count once.  A group is one
+    driver's laps of one race, so its size is bounded by the race distance.
+    """
+    lap = laps.dropDuplicates().withColumn("t", parse_time_seconds(F.col("time")))
+    per = lap.groupBy("series", "season", "round", "driver_id").agg(
+        F.median("t").alias("median_lap"),
+        F.collect_list(F.when(F.col("t").isNotNull(), F.struct("lap", "t"))).alias("_laps"),
+    )
+    over = per.withColumn("_slow", F.filter(
+        "_laps", lambda x: F.round(x["t"] - F.col("median_lap") - threshold_seconds, TIME_DECIMALS) > 0
+    ))
+    return over.select(
+        "series", "season", "round", "driver_id", "median_lap",
+        F.size("_slow").cast("long").alias("stops"),
+        F.sort_array(F.transform("_slow", lambda x: x["lap"])).alias("pit_laps"),
+        F.aggregate("_slow", F.lit(0.0), lambda total, x: total + x["t"] - F.col("median_lap")).alias("time_lost"),
+    )
+
+
+FASTEST_LAP_REPORT_SQL = CURRENT_RESULTS_CTE + f"""
+, t AS (SELECT series, season, round, driver_id, {_seconds_sql('fastest_lap_time')} AS s FROM r)
+, h AS (
+  SELECT series, season, round, driver_id AS holder_id, s AS best FROM t WHERE s IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY series, season, round ORDER BY round(s, 9), driver_id) = 1
+)
+SELECT series, season, round, driver_id, s AS fastest_lap_seconds, holder_id, s - best AS gap_seconds
+FROM t LEFT JOIN h USING (series, season, round)
+"""
+
+PIT_STOP_ESTIMATES_SQL = f"""
+WITH t AS (SELECT series, season, round, driver_id, lap, {_seconds_sql('time')} AS t FROM (SELECT DISTINCT * FROM lap_times)),
+m AS (SELECT *, median(t) OVER (PARTITION BY series, season, round, driver_id) AS m FROM t),
+s AS (SELECT *, coalesce(round(t - m - 10, 9) > 0, false) AS slow FROM m)
+SELECT series, season, round, driver_id, any_value(m) AS median_lap, count(*) FILTER (slow) AS stops,
+       coalesce(list(lap ORDER BY lap) FILTER (slow), []) AS pit_laps, coalesce(sum(t - m) FILTER (slow), 0) AS time_lost
+FROM s GROUP BY series, season, round, driver_id
+"""

@@ -135,8 +135,11 @@ def team_race_average(results: DataFrame) -> DataFrame:
     return results.select(*RESULT_KEY, team_race_expr().alias("constructor_avg_points"))
 
 
-def circuit_history_columns() -> dict[str, Column]:
+def circuit_history_columns(earlier_only: bool = False) -> dict[str, Column]:
+    """Over all visits of the driver to the circuit, or only those before the row."""
     w = Window.partitionBy("driver_id", "circuit")
+    if earlier_only:
+        w = w.orderBy(*HISTORY_ORDER).rowsBetween(UNBOUNDED, -1)
     return {
         "driver_circuit_avg_pos": F.avg("position").over(w),
         "driver_circuit_best_pos": F.min("position").over(w),

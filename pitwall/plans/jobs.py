@@ -31,6 +31,10 @@ from pitwall.storage import new_folder
 from pitwall.streaming import landing
 
 
+# Width of the vectors that the hashed encoder makes.
+VECTOR_WIDTH = 1024
+
+
 def landed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "race_results")
 
@@ -443,17 +447,38 @@ def corpus_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_io.read_corpus(spark, folder)
 
 
+def _store_encoded_news(spark: SparkSession, data_dir: str, folder: str, append: bool = False) -> None:
+    docs = news.news_to_documents(read_table(spark, data_dir, "news_articles"))
+    corpus_io.write_corpus(retrieval.hashed_embeddings(docs, VECTOR_WIDTH), folder, append)
+
+
 def embed_news_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored corpus extended with the news documents, encoded by the hashed encoder.
+    """Encode the news documents, append them to the stored corpus and read it back.
 
-    Vectors take the stored corpus's width; new documents are scaled to unit
-    length.  Store the result with ``write_corpus`` to keep it.
+    The documents already in the corpus are encoded anew, so that all vectors
+    come from one encoder and can be compared.
     """
-    stored = corpus_io.read_corpus_table(read_table(spark, data_dir, "news_corpus"))
-    dim = stored.agg(F.max(F.size("embedding"))).first()[0] or 384
-    docs = news.news_to_documents(read_table(spark, data_dir, "news_articles"))
-    encoded = retrieval.hashed_embeddings(docs, dim).drop("url")
-    return retrieval.extend_corpus(stored, encoded).select(*stored.columns)
+    folder = new_folder(spark, "corpus")
+    stored = read_table(spark, data_dir, "news_corpus").drop("embedding")
+    corpus_io.write_corpus(retrieval.hashed_embeddings(stored, VECTOR_WIDTH), folder)
+    _store_encoded_news(spark, data_dir, folder, append=True)
+    return corpus_io.read_corpus(spark, folder)
+
+
+def forecast_text_evidence(spark: SparkSession, data_dir: str, context_query: str | None = None) -> DataFrame:
+    """News sources for every driver with enough races, found by a text query.
+
+    The query is ``context_query``, or the driver's latest name plus fixed words.
+    """
+    folder = new_folder(spark, "corpus")
+    _store_encoded_news(spark, data_dir, folder)
+    drivers = current_typed_results(spark, data_dir).groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("races"), F.max_by("driver_name", F.struct("season", "round", "series")).alias("driver_name")
+    )
+    return explain.evidence_for_text(
+        drivers.where(F.col("races") >= 5), corpus_io.read_corpus(spark, folder),
+        lambda asked: retrieval.hashed_embeddings(asked, VECTOR_WIDTH, F.col("query_text")), context_query,
+    )
 
 
 def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -604,8 +629,7 @@ def stream_news_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _forecasting_inputs(spark: SparkSession, data_dir: str):
     """Labelled feature table, scales and samples; the time split writes the features once."""
-    features = feature_plan.build_race_features(current_typed_results(spark, data_dir))
-    labelled = splits.time_split(features)
+    labelled = feature_plan.build_point_in_time_features(current_typed_results(spark, data_dir))
     scales = storage.materialize(model.target_scales(labelled), "scales")
     samples = storage.materialize(model.labelled_samples(labelled, scales=scales), "samples")
     return labelled.drop("split"), samples, scales
@@ -671,6 +695,27 @@ def explain_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- further reports
 
 
+def build_point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table for training: nothing in it looks ahead or past the training rows."""
+    return feature_plan.build_point_in_time_features(current_typed_results(spark, data_dir))
+
+
+def fastest_lap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race, the holder of the fastest lap and every driver's gap to it."""
+    return timing.fastest_lap_report(current_typed_results(spark, data_dir))
+
+
+def pit_stop_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per race and driver, laps that look like pit stops and the time lost."""
+    return timing.pit_stop_estimates(read_table(spark, data_dir, "lap_times"))
+
+
+def lap_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed, throttle and braking of each car lap by lap."""
+    laps, samples, drivers = (read_table(spark, data_dir, t) for t in ("session_laps", "car_samples", "session_drivers"))
+    return live.lap_telemetry(laps, samples, drivers)
+
+
 def qualifying_to_race_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean places gained from qualifying to the finish, per driver."""
     qualifying = read_table(spark, data_dir, "qualifying_results")

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "race_results", "qualifying_results", "lap_times", "feed_payloads", "news_articles",
     "news_corpus", "retrieval_requests", "race_sessions", "car_samples", "session_laps", "session_positions",
+    "session_drivers",
 ]
 
 

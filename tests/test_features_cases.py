@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.operators import cleaning, reports, splits
-from pitwall.plans import features
+from pitwall.plans import features, jobs
 
 D = dt.date
 ROWS = [
@@ -112,3 +113,22 @@ def test_five_race_sample_statistics(spark):
     assert abs(s["avg_position"] - 2.4) < 1e-12 and abs(s["consistency"] - 1.6733) < 1e-4
     assert abs(s["points_per_race"] - 18.6) < 1e-12
     assert abs(s["win_rate"] - 0.4) < 1e-12 and abs(s["podium_rate"] - 0.8) < 1e-12
+
+
+def test_point_in_time_features_do_not_change_with_later_results(spark, sf001):
+    results = jobs.current_typed_results(spark, sf001, written=True)
+    last = results.agg(F.max("season")).first()[0]
+    key, seen = ["series", "season", "round", "driver_id"], ["driver_circuit_avg_pos", "driver_circuit_best_pos", "rolling_avg_points_5"]
+    early, whole = (features.race_features(r, point_in_time=True).select(*key, *seen) for r in (results.where(F.col("season") < last), results))
+    assert "races_since_dnf" not in features.race_features(results, point_in_time=True).columns
+    assert early.exceptAll(whole).count() == 0
+
+
+def test_point_in_time_fills_come_from_training_rows(spark, sf001):
+    rows = jobs.build_point_in_time_features(spark, sf001)
+    assert rows.columns[-1] == "split" and rows.count() == jobs.current_typed_results(spark, sf001).count()
+    raw = features.race_features(jobs.current_typed_results(spark, sf001), point_in_time=True)
+    key = ["series", "season", "round", "driver_id"]
+    both = raw.select(*key, F.col("driver_circuit_avg_pos").alias("known")).join(rows, key)
+    median = both.where("split = 'train'").agg(F.median("known")).first()[0]
+    assert {r[0] for r in both.where("known IS NULL").select("driver_circuit_avg_pos").distinct().collect()} == {median}

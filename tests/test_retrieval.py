@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from pitwall.operators import retrieval
+from pitwall.plans import jobs
 
 
 def _corpus(spark):
@@ -48,3 +51,27 @@ def test_caller_encoder_runs_in_batches(spark):
     got = {r["id"]: r["embedding"] for r in retrieval.embed_documents(docs, encode, dim=2, batch_size=1).collect()}
     assert [round(x, 5) for x in got["a"]] == [round(13 / (13**2 + 3**2) ** 0.5, 5), round(3 / (13**2 + 3**2) ** 0.5, 5)]
     assert len(got["b"]) == 2
+
+
+def test_retrieval_without_queries_or_documents(spark):
+    queries = spark.createDataFrame([(1, [1.0, 0.0])], "request_id bigint, embedding array<float>")
+    assert retrieval.retrieve(queries.limit(0), _corpus(spark)).collect() == []
+    assert retrieval.retrieve(queries, _corpus(spark).limit(0)).collect() == []
+
+
+def test_extended_news_corpus_has_vectors_of_one_encoder(spark, sf001):
+    rows = jobs.embed_news_corpus(spark, sf001).withColumn("norm", retrieval.vector_norm(F.col("embedding"))).collect()
+    stored = spark.read.parquet(f"{sf001}/news_corpus.parquet").count()
+    assert len(rows) == stored + jobs.news_to_documents(spark, sf001).count()
+    assert {len(r["embedding"]) for r in rows} == {jobs.VECTOR_WIDTH}
+    assert all(abs(r["norm"] - 1) < 1e-5 for r in rows)
+
+
+def test_text_evidence_for_every_eligible_driver(spark, sf001):
+    title = spark.read.parquet(f"{sf001}/news_articles.parquet").first()["title"]
+    rows = jobs.forecast_text_evidence(spark, sf001, context_query=title).collect()
+    assert {r["driver_id"] for r in rows} == {r["driver_id"] for r in jobs.eligible_drivers(spark, sf001).collect()}
+    for r in rows:
+        scores = [s["relevance_score"] for s in r["sources"]]
+        assert r["query_text"] == title and 0 < len(scores) == r["num_documents_retrieved"] <= 5
+        assert scores == sorted(scores, reverse=True) and scores[-1] >= 0.3
