@@ -5,10 +5,11 @@ document has it and how rare it is in the corpus.  Improved consistent weighted
 sampling draws shingles such that two documents draw the same one with a
 probability equal to their weighted Jaccard similarity.  Documents that agree on
 all draws of a band share a bucket.  Each document of a bucket is compared with
-the bucket's first one by exact similarity.  One minus that similarity is a
-metric, so a document that links to a neighbour of the first one cannot be far
-from the first one itself; the documents in that range are compared with the
-whole neighbourhood.  Links then join into classes.
+the bucket's first one by exact similarity, which settles large groups of copies
+at once.  Those that do not link to the first one are all compared with each
+other.  One minus the similarity is a metric, so they link to a neighbour of the
+first one only if they are not far from the first one themselves; the documents
+in that range are compared with the neighbours.  Links then join into classes.
 """
 
 from __future__ import annotations
@@ -255,8 +256,8 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     distinct = signed.join(copies.where("doc_id = first").select("doc_id").distinct(), "doc_id")
     filed = distinct.select("doc_id", F.explode("bands").alias("band"))
     led = filed.groupBy("band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    pairs = filed.join(led, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
-    pairs = materialize(pairs, "candidates")
+    followers = materialize(filed.join(led, "band").where("doc_id <> b").select("band", F.col("doc_id").alias("a"), "b"), "followers")
+    pairs = materialize(followers.select("a", "b").distinct(), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # The wanted ids grow with the corpus, so they are merged with the texts, never broadcast.
     items = materialize(elements(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")), "shingles")
@@ -264,9 +265,12 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     # Two texts within reach of each other lie at most twice that far from a third one beside either.
     compared = materialize(compare_pairs(pairs, items, weights).where(F.col("similarity") >= 2 * min_similarity - 1), "compared")
     links = compared.where(F.col("similarity") >= min_similarity).select("a", "b")
-    unsure = compared.where(F.col("similarity") < min_similarity).select(F.col("b").alias("family")).distinct()
-    near = compared.select(F.col("b").alias("family"), F.col("a").alias("doc_id"))
-    members = near.union(unsure.select("family", F.col("family").alias("doc_id"))).join(unsure, "family", "left_semi")
+    reach = compared.groupBy(F.col("b").alias("family")).agg(F.min("similarity").alias("low"), F.max("similarity").alias("high"))
+    mixed = reach.where((F.col("low") < min_similarity) & (F.col("high") >= min_similarity))
+    near = compared.select(F.col("b").alias("family"), F.col("a").alias("doc_id")).join(mixed, "family", "left_semi")
+    rest = followers.join(links, ["a", "b"], "left_anti").select(F.col("band").alias("family"), F.col("a").alias("doc_id"))
+    several = rest.groupBy("family").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = materialize(near.union(rest.join(several, "family", "left_semi")), "families")
     more = link_families(members.join(items, "doc_id"), weights, min_similarity)
     classes = connected_components(links.union(more))
 

@@ -92,6 +92,25 @@ def test_near_duplicates(spark):
     assert all(got[i] == i for i in [*range(1, 30), 62, 63, 66])
 
 
+def test_near_duplicates_among_shared_passages(spark):
+    rng = random.Random(4)
+    passages = [[f"p{i}w{k}" for k in range(10)] for i in range(14)]
+    texts = [[w for p in rng.sample(passages, 10) for w in p] for _ in range(600)]
+    texts += [text[:85] for text in texts[300:]]  # near copies, in buckets that other documents lead
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    weights = near_duplicates.rarity(docs)
+    items = [np.frombuffer(r["items"], "<u4") for r in near_duplicates.elements(docs).orderBy("doc_id").collect()]
+    names = np.unique(np.concatenate(items))
+    has = np.array([np.isin(names, own) for own in items], dtype=float)
+    both = has * weights[names & (near_duplicates.SLOTS - 1)] @ has.T
+    total = both.diagonal()
+    links = np.argwhere(both >= near_duplicates.MIN_SIMILARITY * (total[:, None] + total - both))
+    expected = _components(range(len(texts)), links.tolist())
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert all(expected[i + 300] == expected[i] for i in range(300, 600))
+    assert got == expected
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.duplicate_classes(docs).count() == 0
