@@ -4,16 +4,19 @@ The markup is cut into blocks.  The first pass labels each block by its density
 of stop words, its length and the share of its text inside links; short blocks
 stay open.  The second pass gives an open block the label of its nearest decided
 neighbours.  Elements that state their own purpose (navigation, footers, forms,
-blocks classed as adverts, notices or comments) are left out before the rules,
-and blocks inside an article element only need to be free of links.
+blocks classed as adverts, notices or comments) are left out, unless the page's
+text turns out to be inside them: a form or a layout class often wraps a whole
+page.  Blocks inside an article element only need to be free of links.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +55,24 @@ ASIDE_WORDS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Elements that a start tag ends where their own end tag may be left out, and the elements this does not reach beyond.
+_CELLS = frozenset(["td", "th"])
+_ROWS = _CELLS | {"tr"}
+_TABLE = frozenset(["table"])
+_SCOPE = frozenset("table td th caption button".split())
+_LISTS = _SCOPE | {"ul", "ol", "menu"}
+_ENDS = dict.fromkeys(
+    """address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4
+    h5 h6 header hr main menu nav ol p pre section table ul li dd dt""".split(), [(frozenset("p"), _SCOPE)]
+) | {"td": [(_CELLS, _TABLE)], "th": [(_CELLS, _TABLE)], "tr": [(_ROWS, _TABLE)]}
+_ENDS |= dict.fromkeys(["tbody", "thead", "tfoot"], [(_ROWS | {"tbody", "thead", "tfoot", "caption"}, _TABLE)])
+_ENDS["li"] = [*_ENDS["li"], (frozenset(["li"]), _LISTS)]
+_ENDS |= dict.fromkeys(["dd", "dt"], [*_ENDS["dd"], (frozenset(["dd", "dt"]), _SCOPE | {"dl"})])
+_TABLE_PARTS = _ROWS | {"table", "tbody", "thead", "tfoot", "caption"}
+
+# How firmly an element says that it stands beside the text: by a part of a label, a whole label, or its kind.
+HINTED, LABELLED, CERTAIN = range(3)
+
 _TAG = re.compile(
     r"<(?:!--(?:.*?-->|.*\Z)|[!?][^>]*(?:>|\Z)"
     r"|(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z)))",
@@ -64,46 +85,82 @@ _WORD = re.compile(r"[a-z]+")
 
 @dataclass
 class Block:
-    """White-space-normalised text, the share of it inside links, and where it stands."""
+    """White-space-normalised text, the share of it inside links, and where it stands.
+
+    ``beside`` has the firmness and the label of each element around the block
+    that says it stands beside the text.
+    """
 
     text: str
     link_share: float
     in_article: bool
     heading: bool
+    beside: frozenset[tuple[int, str]] = frozenset()
+
+    @cached_property
+    def stop_share(self) -> float:
+        words = self.text.lower().split()
+        return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
 
 
-def _is_aside(name: str, rest: str, in_article: bool) -> bool:
+def _beside(name: str, rest: str, in_article: bool) -> tuple[int, str] | None:
+    """How firmly an element says that it stands beside the text, and by which name or label."""
+    if name == "form":
+        return HINTED, name
     if name in ASIDE or (name == "header" and not in_article):
-        return True
+        return CERTAIN, name
     if "=" not in rest and "hidden" not in rest:
-        return False
+        return None
     if name in ("html", "body", "article", "main"):
-        return False
-    words = (w for match in _LABELS.findall(rest) for w in _WORD.findall("".join(match).lower()))
-    return not ASIDE_WORDS.isdisjoint(words) or _HIDDEN.search(rest) is not None
+        return None
+    if _HIDDEN.search(rest):
+        return CERTAIN, "hidden"
+    labels = [label for match in _LABELS.findall(rest) for label in "".join(match).lower().split()]
+    found = [label for label in labels if not ASIDE_WORDS.isdisjoint(_WORD.findall(label))]
+    whole = [label for label in found if label in ASIDE_WORDS]
+    return (LABELLED, whole[0]) if whole else (HINTED, found[0]) if found else None
 
 
 def blocks(page: str) -> list[Block]:
-    """Text blocks of a page in order, without scripts, comments and elements beside the text."""
+    """Text blocks of a page in order, without scripts and comments; text beside a block's own is a block too."""
     found: list[Block] = []
-    parts: list[str] = []
-    linked: list[str] = []
+    parts: dict[frozenset, tuple[list[str], list[str]]] = {}  # text and link text, by the elements beside the text around it
+    opened: list[tuple[str, tuple[int, str] | None]] = []
+    n_open: Counter[str] = Counter()
     position, articles, in_link, heading = 0, 0, False, False
-    skipped, depth = "", 0  # the element beside the text that is being left out
+    beside: frozenset[tuple[int, str]] = frozenset()
 
     def close() -> None:
-        text = " ".join(entities.unescape("".join(parts)).split())
-        if text:
-            links = " ".join(entities.unescape(" ".join(linked)).split())
-            found.append(Block(text, min(1.0, len(links) / len(text)), articles > 0, heading))
+        for around, (pieces, linked) in parts.items():
+            text = " ".join(entities.unescape("".join(pieces)).split())
+            if text:
+                links = " ".join(entities.unescape(" ".join(linked)).split())
+                found.append(Block(text, min(1.0, len(links) / len(text)), articles > 0, heading, around))
         parts.clear()
-        linked.clear()
+
+    def end(names: frozenset[str], limits: frozenset[str]) -> None:
+        """End the innermost open element of these names, and all inside it."""
+        nonlocal articles, beside
+        if not any(n_open[name] for name in names):
+            return
+        for i in range(len(opened) - 1, -1, -1):
+            if opened[i][0] in names:
+                gone = opened[i:]
+                del opened[i:]
+                n_open.subtract(name for name, _ in gone)
+                articles = n_open["article"] + n_open["main"]
+                if any(hint for _, hint in gone):
+                    beside = frozenset(hint for _, hint in opened if hint)
+                return
+            if opened[i][0] in limits:
+                return
 
     while True:
         tag = _TAG.search(page, position)
-        if not skipped:
-            piece = page[position : tag.start() if tag else len(page)]
-            parts.append(piece)
+        piece = page[position : tag.start() if tag else len(page)]
+        if piece:
+            pieces, linked = parts.setdefault(beside, ([], []))
+            pieces.append(piece)
             if in_link:
                 linked.append(piece)
         if not tag:
@@ -113,49 +170,84 @@ def blocks(page: str) -> list[Block]:
             continue
         name, ending = tag["name"].lower(), bool(tag["end"])
         if name in RAW and not ending:
-            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, position)
-            position = end.end() if end else len(page)
-            continue
-        if skipped:
-            if name == skipped and not tag["rest"].endswith("/>"):
-                depth += -1 if ending else 1
-            elif name in ("article", "main") and not ending and not articles:
-                depth = 0  # an element beside the text that was never closed
-            if depth:
-                continue
-            skipped = ""
-            if ending:
-                continue
-        if name in INLINE:
-            if name == "a":
-                in_link = not ending
-            elif not ending and name not in VOID and _is_aside(name, tag["rest"], articles > 0):
-                skipped, depth = name, 1
+            closing = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, position)
+            position = closing.end() if closing else len(page)
             continue
         if name == "br":
-            parts.append(" ")
+            parts.setdefault(beside, ([], []))[0].append(" ")
+            continue
+        inline = name in INLINE
+        if name == "a":
+            in_link = not ending
+        elif not inline:
+            close()
+            in_link = False
+            heading = not ending and len(name) == 2 and name[0] == "h" and name[1].isdigit()
+        if ending:
+            limits = _TABLE if name in _TABLE_PARTS else _LISTS if name == "li" else _SCOPE
+            # The end of an inline element never ends a block around it.
+            if not inline or n_open[name] and next((n for n, _ in reversed(opened) if n == name or n not in INLINE), "") == name:
+                end(frozenset([name]), limits)
+            continue
+        for names, limits in _ENDS.get(name, ()):
+            end(names, limits)
+        if name in VOID or tag["rest"].endswith("/>"):
             continue
-        close()
-        in_link = False
-        heading = not ending and len(name) == 2 and name[0] == "h" and name[1].isdigit()
         if name in ("article", "main"):
-            articles = max(0, articles + (-1 if ending else 1))
-        elif not ending and name not in VOID and _is_aside(name, tag["rest"], articles > 0):
-            skipped, depth = name, 1
+            if not articles:  # elements beside the text that were never closed
+                opened[:] = [(n, None) for n, _ in opened]
+                beside = frozenset()
+            articles += 1
+        hint = _beside(name, tag["rest"], articles > 0) if name != "a" else None
+        opened.append((name, hint))
+        n_open[name] += 1
+        if hint:
+            beside |= {hint}
     close()
     return found
 
 
+def leave_out_asides(found: list[Block]) -> list[Block]:
+    """The blocks outside elements beside the text.
+
+    Elements of a label count as part of the page's text if they hold more
+    running text than the rest: hints do so at any time, whole labels only if
+    there is no other text.  Inside an article only its own blocks are weighed.
+    """
+    if not any(block.beside for block in found):
+        return found
+    foreign = _is_foreign(found)
+    in_article = any(block.in_article and not block.beside for block in found)
+    running = [b for b in found if b.in_article >= in_article and (_is_text(b, foreign) or (b.in_article and not b.beside))]
+    taken: frozenset[tuple[int, str]] = frozenset()
+    while True:
+        sizes: Counter = Counter()
+        for block in running:
+            sizes[block.beside - taken] += len(block.text)
+        own = sizes.pop(frozenset(), 0)
+        open_to = HINTED if own else LABELLED
+        able = [around for around in sizes if max(around)[0] <= open_to]
+        best = max(able, key=lambda around: (-max(around)[0], sizes[around]), default=None)
+        if best is None or sizes[best] <= own:
+            return [block for block in found if block.beside <= taken]
+        taken |= best
+
+
+def _is_foreign(found: list[Block]) -> bool:
+    """Whether the page is in a language without listed stop words, where length alone has to do."""
+    return max((block.stop_share for block in found), default=0) < MIN_STOP_SHARE / 2
+
+
+def _is_text(block: Block, foreign: bool) -> bool:
+    """Whether a block is long running text with few links."""
+    return len(block.text) >= LONG_BLOCK and block.link_share <= FEW_LINKS and (foreign or block.stop_share >= MIN_STOP_SHARE)
+
+
 def classify(found: list[Block]) -> list[bool]:
     """Which blocks belong to the main text."""
     labels: list[bool | None] = []
-    shares = []
+    foreign = _is_foreign(found)
     for block in found:
-        words = block.text.lower().split()
-        shares.append(sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words))
-    # In a language without listed stop words, length alone has to do.
-    foreign = max(shares, default=0) < MIN_STOP_SHARE / 2
-    for block, share in zip(found, shares):
         if block.link_share > LINK_SHARE:
             labels.append(False)
         elif block.in_article:
@@ -163,9 +255,9 @@ def classify(found: list[Block]) -> list[bool]:
         elif len(block.text) < LONG_BLOCK:
             labels.append(False if block.link_share > FEW_LINKS else None)
         else:
-            labels.append(block.link_share <= FEW_LINKS and (foreign or share >= MIN_STOP_SHARE))
+            labels.append(_is_text(block, foreign))
     if not any(labels):  # nothing is clearly text: a page of short blocks
-        return [label is None and share >= MIN_STOP_SHARE for label, share in zip(labels, shares)]
+        return [label is None and block.stop_share >= MIN_STOP_SHARE for label, block in zip(labels, found)]
     decided = [i for i, label in enumerate(labels) if label is not None]
     result, at = [], 0
     for i, label in enumerate(labels):
@@ -189,7 +281,7 @@ def classify(found: list[Block]) -> list[bool]:
 
 def main_text(page: str | None) -> str:
     """Main text of one page, its blocks joined by a blank line; empty if there is none."""
-    found = blocks(page or "")
+    found = leave_out_asides(blocks(page or ""))
     return "\n\n".join(block.text for block, keep in zip(found, classify(found)) if keep)
 
 

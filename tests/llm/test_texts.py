@@ -140,3 +140,24 @@ def test_main_text():
     assert main_text.main_text(page) == "\n\n".join(["Head & line", whole + " more", "Short.", whole])
     assert main_text.main_text(None) == main_text.main_text("<p><a href='x'>link</a>") == ""
     assert main_text.main_text("<article><p>A &lt;b&gt;\n c<p>d</article> <aside>no") == "A <b> c\n\nd"
+
+
+def test_main_text_inside_elements_that_usually_stand_beside_it():
+    text = "This is the story of a page that has more than enough words to be taken for the text of an article."
+    around = f"<div id=comments><p>{text} {text}</div><div class=cookie-notice>{text}</div><footer><p>{text}</footer>"
+    body = f"<h1>Head</h1><p>{text}</p><p>{text}</p>"
+    expected = "\n\n".join(["Head", text, text])
+    assert main_text.main_text(f"<body><form action='/'><nav><a href='/'>Home</a></nav>{body}{around}</form>") == expected
+    assert main_text.main_text(f"<div class='content no-sidebar'>{body}</div>{around}") == expected
+    widgets = "".join(f"<div class='elementor-widget elementor-widget-text'>{part}</div>" for part in body.split("</p>"))
+    assert main_text.main_text(widgets + around) == expected
+
+
+@pytest.mark.parametrize("page, expected", [
+    ("<article><p>A<p class=notice>N<p>B</article>", "A B"),
+    ("<main><ul><li>A<li class=ad>N<ul><li>N</ul><li>B</ul>C</main>", "A B C"),
+    ("<main><table><tr><td class=ad>N<td>B<tr><td>D</table>E</main>", "B D E"),
+    ("<article><div><span class=ad>N</div><p>B</article>", "B"),
+])
+def test_main_text_without_end_tags(page, expected):
+    assert main_text.main_text(page).split() == expected.split()
