@@ -33,9 +33,17 @@ def apply_quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each near-duplicate class."""
-    kept = near_duplicates.duplicate_classes(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each near-duplicate class, of the smallest ``doc_id``; a NULL ``doc_id`` comes last.
+
+    Rows are told apart by ``doc_id`` and text together, so documents without an
+    id stay apart, and of rows that repeat both one is left.
+    """
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates.duplicate_classes(rows.select(F.col("row_key").alias("doc_id"), "text")).toDF("row_key", "class_id", "first")
+    members = rows.select("row_key", "doc_id").distinct().join(classes.select("row_key", "class_id").distinct(), "row_key")
+    lowest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("lowest")
+    kept = members.groupBy("class_id").agg(lowest).select("lowest.row_key")
+    return rows.join(kept.hint("merge"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

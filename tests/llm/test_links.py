@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pitwall.llm import near_duplicates, preferences, repeated_passages, vector_duplicates
 from pitwall.llm.groups import connected_components
 
@@ -111,6 +112,18 @@ def test_near_duplicates_among_shared_passages(spark):
     assert got == expected
 
 
+def test_one_row_of_each_class_stays(spark):
+    one, other, third, fourth = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [
+        (7, one), (3, one), (3, one), (None, one), (None, other), (None, other), (None, third), (5, fourth), (5, "another text"), (8, None), (None, ""),
+    ]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [(3, one), (None, other), (None, third), (5, fourth), (5, "another text"), (8, None), (None, "")]
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(repr, expected))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.duplicate_classes(docs).count() == 0
