@@ -32,6 +32,17 @@ GROUP_BYTES = 1 << 24
 
 _MARK = "\x01"
 _FINAL = frozenset(",.;:!?")
+# The steps before the vocabulary that are known to drop case and white space and to part words from marks.
+_WORD_STEPS = (
+    [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+    [
+        {
+            "type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+            "behavior": "Removed", "invert": True,
+        },
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+)
 
 
 def piece_cost(tokens: np.ndarray | int, capacity: int = SEQUENCE_TOKENS) -> np.ndarray | float:
@@ -98,19 +109,29 @@ def word_ends(definition: str) -> list[int]:
     return [i for token, i in model["vocab"].items() if token.endswith(suffix)] if suffix else []
 
 
+def works_by_word(definition: str) -> bool:
+    """Whether a tokenizer gives a text the ids of its small-letter words, one after the other."""
+    steps = json.loads(definition)
+    normalizer, splitter = steps.get("normalizer") or {}, steps.get("pre_tokenizer") or {}
+    return (normalizer.get("normalizers"), splitter.get("pretokenizers")) == _WORD_STEPS
+
+
 class WordTokenizer:
-    """A tokenizer that drops case and white space, applied once to each distinct word.
+    """A tokenizer; one that drops case and white space is applied once to each distinct word.
 
-    Texts are cut at spaces and line feeds, and a plain word loses its case and
-    a final mark before it is looked up; the tokenizer itself treats these
-    parts apart as well.
+    For such a one texts are cut at spaces and line feeds, and a plain word
+    loses its case and a final mark before it is looked up; the tokenizer itself
+    treats these parts apart as well.  Any other is given whole texts.
     """
 
-    def __init__(self, definition: str, end_ids: list[int] | None = None):
+    def __init__(self, definition: str, end_ids: list[int] | None = None, by_word: bool | None = None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_str(definition)
+        self.model.no_truncation()
+        self.model.no_padding()
+        self.by_word = works_by_word(definition) if by_word is None else by_word
         self.mark = self.model.encode(_MARK, add_special_tokens=False).ids
         self.ends_word = np.zeros(self.model.get_vocab_size(), dtype=bool)
         self.ends_word[end_ids if end_ids is not None else word_ends(definition)] = True
@@ -124,6 +145,9 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each text."""
+        if not self.by_word:
+            each = [self._ids(text) for text in texts]
+            return np.concatenate(each), np.array([len(ids) for ids in each], np.int64)
         if len(self.codes) > REMEMBERED:
             self.forget()
         codes, known, used = self.codes, len(self.codes), []
@@ -201,7 +225,7 @@ def pack_documents(
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         text = file.read()
-    definition = docs.sparkSession.sparkContext.broadcast((text, word_ends(text)))
+    definition = docs.sparkSession.sparkContext.broadcast((text, word_ends(text), works_by_word(text)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(*definition.value)

@@ -91,9 +91,11 @@ def test_byte_pairs_match_the_reference_encoder(docs, pairs):
     assert stored.exceptAll(beside).count() == 0
 
 
-def test_packing_places_every_id_once(docs):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_packing_places_every_id_once(docs, name, by_word):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer = packing.WordTokenizer(open(path, encoding="utf-8").read())
+    assert tokenizer.by_word == by_word
     pieces = packing.pack_documents(docs.where("kept = 'made up'"), path, capacity=64).collect()
     sequences, found = {}, {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
