@@ -2,8 +2,9 @@
 
 The suffixes of all documents (a suffix starts at every word) form a tree whose
 node at depth 13 holds the suffixes that agree in 13 words; a node reached from
-several documents is a repeat.  The tree is never built whole.  It is split by
-prefixes into groups that fit in memory, one level at a time:
+several documents is a repeat.  No tree is built: fingerprints of words stand for
+its nodes at two depths.  They are dealt into four groups per shuffle partition,
+so the number of partitions has to grow with the input:
 
 * Depth 5: each 13-word stretch is filed under one of its five-word prefixes,
   chosen by content, so equal stretches choose alike.  Nodes of one document
