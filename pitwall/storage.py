@@ -48,6 +48,28 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class RollingTable:
+    """A table that a loop writes anew in each turn; only the last version is kept.
+
+    ``replace`` writes the next version in full before it removes the one before,
+    so the new rows may be computed from the old ones, and a lost executor never
+    takes a version with it.  It removes only folders that it wrote itself.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.path = spark, name, None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the current version, read it back and drop the last one."""
+        path = new_folder(self.spark, self.name)
+        df.write.parquet(path)
+        last, self.path = self.path, path
+        if last:
+            hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(last)
+            hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        return self.spark.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system API."""
     jvm = spark.sparkContext._jvm
