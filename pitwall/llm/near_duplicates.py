@@ -275,7 +275,7 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     classes = connected_components(links.union(more))
 
     labelled = copies.distinct().join(classes.withColumnRenamed("node", "first"), "first", "left")
-    labelled = labelled.select("doc_id", F.coalesce("component", "first").alias("class_id"))
+    labelled = labelled.groupBy("doc_id").agg(F.min(F.coalesce("component", "first")).alias("class_id"))
     joined = docs.select(F.col("doc_id").cast("long")).join(labelled, "doc_id", "left")
     class_id = F.coalesce("class_id", "doc_id")
     return joined.select("doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept"))

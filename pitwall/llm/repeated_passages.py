@@ -79,26 +79,27 @@ def _unpack(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> dict[s
     return {name: np.frombuffer(b"".join(values), dtype=kinds[name]) for name, values in found.items()}
 
 
-def _to_documents(doc: np.ndarray, found: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Findings packed by where their documents are gathered."""
-    return _pack(mix(doc.astype(np.uint64)), {"doc": doc, "found": found}, parts).select(["part", "doc", "found"])
+def _to_rows(key: np.ndarray, doc: np.ndarray, found: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Findings packed by where those of a row are gathered."""
+    return _pack(mix(key.astype(np.uint64)), {"key": key, "doc": doc, "found": found}, parts).select(["part", "key", "doc", "found"])
 
 
 def _gather(packed: DataFrame, kind: type, join) -> DataFrame:
-    """One row per document, ``key`` and ``found``: the bytes of ``join`` of all its findings, in order."""
+    """``key``, ``doc`` and ``found``, the bytes of ``join`` of all findings of that row, in order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _unpack(batches, {"doc": np.int64, "found": kind})
-        order = np.lexsort((rows["found"], rows["doc"]))
-        doc, found = rows["doc"][order], rows["found"][order]
-        first = _runs(doc)[0]
+        rows = _unpack(batches, {"key": np.int64, "doc": np.int64, "found": kind})
+        order = np.lexsort((rows["found"], rows["doc"], rows["key"]))
+        key, doc, found = rows["key"][order], rows["doc"][order], rows["found"][order]
+        first = np.union1d(_runs(key)[0], _runs(doc)[0])
         bounds = [*first.tolist(), len(doc)]
         for i in range(0, len(first), 20_000):
             cuts = bounds[i : i + 20_001]
             values = [join(found[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.record_batch({"key": pa.array(doc[first[i : i + 20_000]]), "found": pa.array(values, pa.binary())})
+            at = first[i : i + 20_000]
+            yield pa.record_batch({"key": pa.array(key[at]), "doc": pa.array(doc[at]), "found": pa.array(values, pa.binary())})
 
-    return packed.repartition("part").mapInArrow(run, "key long, found binary")
+    return packed.repartition("part").mapInArrow(run, "key long, doc long, found binary")
 
 
 def covered(starts: np.ndarray) -> np.ndarray:
@@ -108,8 +109,19 @@ def covered(starts: np.ndarray) -> np.ndarray:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Add ``key``, the id that orders documents; a NULL ``doc_id`` comes last."""
-    return docs.withColumn("key", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
+    """``row``, the columns of ``docs``; ``doc``, its place among them, a NULL ``doc_id`` last; and ``key``.
+
+    Only rows equal in ``doc_id`` and text share both ``key`` and ``doc``, so that
+    documents without an id, or with the same one, are told apart.
+    """
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    return docs.select(F.struct("*").alias("row"), doc.alias("doc"), F.xxhash64("doc_id", "text").alias("key"))
+
+
+def _with_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Add the ``text`` inside ``row`` as a column."""
+    rows = batch.column(batch.schema.get_field_index("row"))
+    return batch.append_column("text", rows.field("text"))
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +135,7 @@ def _parts(docs: DataFrame) -> int:
 
 
 def shared_prefixes(docs: DataFrame) -> DataFrame:
-    """``key`` and ``found``, the prefix nodes that the document shares with another one."""
+    """``key`` and ``found``, the prefix nodes that the row shares with another one."""
     parts = _parts(docs)
 
     def settle(ids: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
@@ -165,27 +177,27 @@ def shared_prefixes(docs: DataFrame) -> DataFrame:
         rows = _unpack(batches, {"node": np.uint64, "doc": np.int64, "state": np.int8})
         node, doc, state = rows["node"], rows["doc"], rows["state"]
         known = state == 1
-        yield _to_documents(doc[known], node[known], parts)
+        yield _to_rows(doc[known], np.zeros_like(doc[known]), node[known], parts)
         node, doc, state = node[~known], doc[~known], state[~known]
         order = np.argsort(node, kind="stable")
         node, doc, state = node[order], doc[order], state[order]
         starts, run = _runs(node)
         if len(node):
             shared = (np.bincount(run, minlength=len(starts))[run] > 1) & (state == 0)
-            yield _to_documents(doc[shared], node[shared], parts)
+            yield _to_rows(doc[shared], np.zeros_like(doc[shared]), node[shared], parts)
 
-    filed = docs.select("key", "text").mapInArrow(file, "part int, node binary, doc binary, state binary")
-    found = filed.repartition("part").mapInArrow(compare, "part int, doc binary, found binary")
-    return _gather(found, np.uint64, lambda nodes: nodes)
+    filed = docs.select("key", "row.text").mapInArrow(file, "part int, node binary, doc binary, state binary")
+    found = filed.repartition("part").mapInArrow(compare, "part int, key binary, doc binary, found binary")
+    return _gather(found, np.uint64, lambda nodes: nodes).drop("doc")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``key`` and ``found``: the runs of words whose stretches also start in a document of smaller key.
+    """``key``, ``doc`` and ``found``: the runs of words whose stretches also start in a smaller ``doc``.
 
-    ``docs`` needs ``key`` and ``text``.
+    ``docs`` has the columns of ``keyed``.
     """
     parts = _parts(docs)
-    kinds = {"nodes": np.uint64, "more": np.uint32, "doc": np.int64, "start": np.int32}
+    kinds = {"nodes": np.uint64, "more": np.uint32, "doc": np.int64, "key": np.int64, "start": np.int32}
 
     def first_documents(node, more, doc):
         """Order by node and document, and whether each item's document is larger than its node's first."""
@@ -199,17 +211,17 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     def settle(items: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         """Later documents of a node lose the stretch at once; the first one is sent to be compared."""
-        node, more, doc, start = (np.concatenate(x) for x in zip(*items))
+        node, more, doc, key, start = (np.concatenate(x) for x in zip(*items))
         later = first_documents(node, more, doc)
-        # A settled stretch goes where its document goes, marked by the start's sign.
-        where = np.where(later, mix(doc.astype(np.uint64)), node)
+        # A settled stretch goes where its row goes, marked by the start's sign.
+        where = np.where(later, mix(key.astype(np.uint64)), node)
         start = np.where(later, -1 - start, start).astype(np.int32)
-        return _pack(where, {"more": more, "doc": doc, "start": start}, parts)
+        return _pack(where, {"more": more, "doc": doc, "key": key, "start": start}, parts)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, words = [], 0
         for batch in batches:
-            for part, block in text_blocks(batch):
+            for part, block in text_blocks(_with_texts(batch)):
                 shared = [np.frombuffer(x, dtype=np.uint64) for x in part.column(part.schema.get_field_index("found")).to_pylist()]
                 of = np.repeat(np.arange(len(shared)), [len(x) for x in shared])
                 wanted = mix(np.concatenate(shared) + mix(of.astype(np.uint64)))
@@ -219,7 +231,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                 doc = block.word_text[starts]
                 node = ngram_hashes(block.word_hashes, DEPTH)[starts]
                 more = (ngram_hashes(block.word_hashes, DEPTH, seed=2)[starts] >> np.uint64(32)).astype(np.uint32)
-                items.append((node, more, _ids(part, "key")[doc], (starts - block.first_word[doc]).astype(np.int32)))
+                items.append((node, more, _ids(part, "doc")[doc], _ids(part, "key")[doc], (starts - block.first_word[doc]).astype(np.int32)))
                 words += len(starts)
                 if words > CHUNK_WORDS:
                     yield settle(items)
@@ -230,15 +242,15 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _unpack(batches, kinds)
         settled = rows["start"] < 0
-        yield _to_documents(rows["doc"][settled], -1 - rows["start"][settled], parts)
-        node, more, doc, start = (rows[name][~settled] for name in kinds)
+        yield _to_rows(rows["key"][settled], rows["doc"][settled], -1 - rows["start"][settled], parts)
+        node, more, doc, key, start = (rows[name][~settled] for name in kinds)
         later = first_documents(node, more, doc)
-        yield _to_documents(doc[later], start[later], parts)
+        yield _to_rows(key[later], doc[later], start[later], parts)
 
     # All columns go along: the shuffle of the texts is then the one that removal uses again.
     known = docs.join(shared_prefixes(docs), "key")
-    extended = known.mapInArrow(extend, "part int, nodes binary, more binary, doc binary, start binary")
-    found = extended.repartition("part").mapInArrow(compare, "part int, doc binary, found binary")
+    extended = known.mapInArrow(extend, "part int, nodes binary, more binary, doc binary, key binary, start binary")
+    found = extended.repartition("part").mapInArrow(compare, "part int, key binary, doc binary, found binary")
     return _gather(found, np.int32, covered)
 
 
@@ -248,14 +260,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Adds to every row of ``docs`` ``n_words``, ``n_removed`` and ``kept_text``,
     the words left, joined by one space.  Stretches are judged on the texts
     as given, not on what is left of them.  A NULL text has no words, and a NULL
-    ``doc_id`` counts as the largest.  Rows that share a ``doc_id`` do not count
-    as earlier than each other.
+    ``doc_id`` counts as the largest.  Rows that share a ``doc_id``, or have none, do
+    not count as earlier than each other, and each loses only its own words.
+    Other columns are kept, whatever their names; those named like the three
+    new ones are replaced.
     """
-    columns = docs.columns
+    docs = docs.drop("n_words", "n_removed", "kept_text")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, block in text_blocks(batch):
+            for part, block in text_blocks(_with_texts(batch)):
                 lists = part.column(part.schema.get_field_index("found")).to_pylist()
                 runs = np.concatenate([np.frombuffer(x or b"", dtype=np.int32) + f for x, f in zip(lists, block.first_word.tolist())])
                 edges = np.zeros(len(block.word_text) + 1, dtype=np.int32)
@@ -273,16 +287,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(block.n_words - removed)])].tolist()
                 data = kept.tobytes()
                 texts = [data[a : max(a, b - 1)] for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(i) for i in range(len(columns))), pa.array(block.n_words, pa.int64()),
-                     pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
-                    [*columns, "n_words", "n_removed", "kept_text"],
-                )
+                yield pa.record_batch({
+                    "row": part.column(part.schema.get_field_index("row")), "n_words": pa.array(block.n_words, pa.int64()),
+                    "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(texts, pa.binary()).cast(pa.string()),
+                })
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     own = keyed(docs)
-    marked = own.join(repeated_runs(own), "key", "left").select(*columns, "found")
-    return marked.mapInArrow(apply, f"{schema}, n_words long, n_removed long, kept_text string")
+    runs = repeated_runs(own).withColumnRenamed("doc", "of_doc")
+    # Joined by ``key`` alone, so that the shuffled texts serve both joins; ``doc`` settles equal keys.
+    same = (own["key"] == runs["key"]) & (own["doc"].bitwiseXOR(runs["of_doc"]) == 0)
+    marked = own.join(runs, same, "left").select("row", "found")
+    kind = own.schema["row"].dataType.simpleString()
+    kept = marked.mapInArrow(apply, f"row {kind}, n_words long, n_removed long, kept_text string")
+    return kept.select("row.*", "n_words", "n_removed", "kept_text")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

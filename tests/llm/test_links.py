@@ -84,6 +84,27 @@ def test_repeated_passages_match_brute_force(spark):
         assert r.kept_text == " ".join(w for k, w in enumerate(own) if k not in gone)
 
 
+def test_repeated_passages_of_rows_without_or_with_equal_ids(spark):
+    """Every row loses only its own words, whatever its columns are called."""
+    rng = random.Random(2)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    shared = text(30)
+    rows = [(1, text(10) + shared), (None, shared + text(12)), (None, text(40)), (None, ["short"]), (2, text(50)), (2, text(5) + shared), (2, text(50))]
+    rows.append(rows[1])
+    docs = spark.createDataFrame([(i, " ".join(t), "k", i, "n") for i, t in rows], "doc_id long, text string, key string, found long, doc string")
+    kept = repeated_passages.remove_repeats(docs).collect()
+    expected = [(i, " ".join(w for w in t if i == 1 or w not in shared), "k", i, "n") for i, t in rows]
+    assert sorted(map(repr, ((r.doc_id, r.kept_text, r.key, r.found, r.doc) for r in kept))) == sorted(map(repr, expected))
+
+
+def test_near_duplicates_return_each_row_once(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abc"]
+    rows = [(1, texts[0], 0), (2, texts[1], 0), (2, texts[0], 0), (2, texts[2], 0), (3, texts[2], 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, class_id int")
+    found = sorted((r.doc_id, r.class_id) for r in near_duplicates.duplicate_classes(docs).collect())
+    assert found == [(1, 1), (2, 1), (2, 1), (2, 1), (3, 1)]  # rows of one id are one document
+
+
 def test_near_duplicates(spark):
     rows = _documents()
     found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
@@ -117,7 +138,7 @@ def test_one_row_of_each_class_stays(spark):
     rows = [
         (7, one), (3, one), (3, one), (None, one), (None, other), (None, other), (None, third), (5, fourth), (5, "another text"), (8, None), (None, ""),
     ]
-    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, source string")
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, row_key string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     expected = [(3, one), (None, other), (None, third), (5, fourth), (5, "another text"), (8, None), (None, "")]
