@@ -38,12 +38,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows are told apart by ``doc_id`` and text together, so documents without an
     id stay apart, and of rows that repeat both one is left.
     """
-    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    classes = near_duplicates.duplicate_classes(rows.select(F.col("row_key").alias("doc_id"), "text")).toDF("row_key", "class_id", "first")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("doc_id", "text").alias("row_key"))
+    texts = rows.select(F.col("row_key").alias("doc_id"), "row.text")
+    classes = near_duplicates.duplicate_classes(texts).toDF("row_key", "class_id", "first")
     members = rows.select("row_key", "doc_id").distinct().join(classes.select("row_key", "class_id").distinct(), "row_key")
     lowest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("lowest")
     kept = members.groupBy("class_id").agg(lowest).select("lowest.row_key")
-    return rows.join(kept.hint("merge"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    # Of documents whose keys are equal by chance, all stay.
+    rows = rows.join(kept.hint("merge"), "row_key", "left_semi").dropDuplicates(["row_key", "doc_id"])
+    return rows.select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
