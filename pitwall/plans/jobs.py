@@ -28,7 +28,7 @@ from pitwall.sources import corpus as corpus_io
 from pitwall.sources import feed, live, news, store
 from pitwall.sources.tables import read_table
 from pitwall.storage import new_folder
-from pitwall.streaming import landing
+from pitwall.streaming import current, landing
 
 
 # Width of the vectors that the hashed encoder makes.
@@ -601,7 +601,23 @@ def stream_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     _run_twice(lambda: landing.stream_feed_payloads(
         spark, source, schema, f"{root}/results", f"{root}/quarantine", f"{root}/checkpoint"
     ))
-    return spark.read.schema(TYPED_RESULTS).parquet(f"{root}/results")
+    return spark.read.schema(TYPED_RESULTS).parquet(f"{root}/results").select(*TYPED_RESULTS.names)
+
+
+def stream_running_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running order of every session after all position records; a restart changes nothing."""
+    root = new_folder(spark, "stream_running_order")
+    source = _landing_source(data_dir, "session_positions")
+    _run_twice(lambda: [current.stream_running_order(spark, source, f"{root}/order", f"{root}/checkpoint")])
+    return current.running_order_table(spark, f"{root}/order").read()
+
+
+def stream_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standings of every season after all results and corrections; a restart changes nothing."""
+    root = new_folder(spark, "stream_standings")
+    source = _landing_source(data_dir, "race_results")
+    _run_twice(lambda: [current.stream_standings(spark, source, f"{root}/results", f"{root}/standings", f"{root}/checkpoint")])
+    return current.standings_table(spark, f"{root}/standings").read()
 
 
 def stream_car_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,18 @@
 """Stored results tables: the current-results table, slice appends and CSV exports.
 
-The current-results table keeps the latest version of every result.  A merge
-writes a complete new version folder (``version-000001``, ...) next to the
-old ones and readers take the highest version whose write committed (it has
-Spark's ``_SUCCESS`` marker), so a failed merge never leaves a half-written
-table behind and re-running a merge is harmless.
+The current-results table keeps the latest version of every result, in one part
+per season; a merge writes only the seasons that it has rows of (``merged``).
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.cleaning import current_results
 from pitwall.schemas import LANDED_RESULTS, RACE_KEY
-from pitwall.storage import list_folders, materialize, path_exists
-
-_VERSION = re.compile(r"^version-(\d+)$")
+from pitwall.sources.merged import MergedTable
+from pitwall.storage import materialize, path_exists
 
 # Options that make a CSV round trip keep text exactly: quotes are doubled,
 # surrounding spaces kept, line breaks allowed inside quoted fields, and
@@ -38,37 +32,22 @@ CSV_OPTIONS = {
 }
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    found = []
-    for name in list_folders(spark, table_path):
-        m = _VERSION.match(name)
-        if m and path_exists(spark, f"{table_path}/{name}/_SUCCESS"):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The latest committed version of a current-results table, or None when empty."""
-    versions = committed_versions(spark, table_path)
-    if not versions:
-        return None
-    return spark.read.schema(LANDED_RESULTS).parquet(f"{table_path}/version-{versions[-1]:06d}")
+def current_results_table(spark: SparkSession, table_path: str) -> MergedTable:
+    """The stored current results, in one part per season."""
+    return MergedTable(spark, table_path, LANDED_RESULTS, F.col("season"), current_results)
 
 
 def merge_current_results(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
-    """Merge landed result rows into the current-results table at ``table_path``.
+    """Merge landed result rows into the current-results table at ``table_path``, and return the table.
 
     Older versions of a result are replaced, new keys inserted.  The outcome
     depends only on the set of rows ever merged, so merging the same batch
-    twice, or batches in any order, gives the same table.
+    twice, or batches in any order, gives the same table.  Seasons that the
+    batch has no row of keep their files.
     """
-    batch = batch.select(*[F.col(f.name).cast(f.dataType) for f in LANDED_RESULTS.fields])
-    versions = committed_versions(spark, table_path)
-    existing = read_current(spark, table_path)
-    combined = batch if existing is None else existing.unionByName(batch)
-    target = f"{table_path}/version-{(versions[-1] + 1 if versions else 1):06d}"
-    current_results(combined).write.mode("overwrite").parquet(target)
-    return spark.read.schema(LANDED_RESULTS).parquet(target)
+    table = current_results_table(spark, table_path)
+    table.merge(batch)
+    return table.read()
 
 
 def append_missing_slices(spark: SparkSession, landed_rows: DataFrame, store_path: str) -> DataFrame:

@@ -65,11 +65,16 @@ class RollingTable:
         df.write.parquet(path)
         last, self.path = self.path, path
         if last:
-            hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(last)
-            hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+            remove_folder(self.spark, last)
         return self.spark.read.parquet(path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for folders that the caller wrote in the same run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the Hadoop file system API."""
     jvm = spark.sparkContext._jvm

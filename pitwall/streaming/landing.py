@@ -1,15 +1,20 @@
 """Landing streams.
 
-Each job reads newly landed files with a declared schema, applies stateless
-per-row work (plus, for feed payloads, removal of repeated payloads) and
-appends to a Parquet sink.  The file sink and the checkpoint together make
-the output exactly-once: a query stopped at any point and restarted from its
-checkpoint neither loses nor repeats rows.  ``availableNow`` processes what has
-landed and stops, so the same code serves scheduled and continuous runs.
+Each job reads newly landed files with a declared schema, does its work on every
+batch and appends to a Parquet sink.  A query stopped at any point and restarted
+from its checkpoint neither loses nor repeats rows.  ``availableNow`` processes
+what has landed and stops, so the same code serves scheduled and continuous runs.
+
+Feed payloads are often fetched twice.  A stored table lists the payloads seen and
+the batch that brought each first, so the stream itself keeps no state, and a batch
+that runs again after a failure finds the same payloads new.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.operators.cleaning import coerce_results
 from pitwall.sources import feed
+from pitwall.sources.merged import MergedTable
 
 
 def read_landed(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,18 +62,23 @@ def land_rows(
     return write_landed(read_landed(spark, source, schema), sink, checkpoint, partition_by, available_now)
 
 
-def flat_results_stream(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed result rows and quarantine rows of a stream of feed payloads.
+SEEN_PAYLOADS = T.StructType(
+    [T.StructField("payload", T.StringType()), T.StructField("season", T.IntegerType()), T.StructField("batch", T.LongType())]
+)
+
 
-    Each distinct (series, season, round, body) of a valid results payload
-    contributes its rows once, whichever batch it arrives in; the state kept
-    for this holds the request keys and a body hash.
-    """
-    parsed = feed.judge_payloads(payloads, "results")
-    valid = parsed.where(F.col("reason").isNull()).withColumn("_body_hash", F.sha2("body", 256))
-    unique = valid.dropDuplicates(["series", "season", "round", "_body_hash"])
-    rows = coerce_results(feed.results_as_landed(feed.parse_bodies(unique)), keep_ingested_at=False)
-    return rows, feed.quarantine(parsed)
+def seen_payloads(spark: SparkSession, path: str) -> MergedTable:
+    """The payloads seen, each with its first batch, in one part per season."""
+    first = lambda rows: rows.groupBy("payload", "season").agg(F.min("batch").alias("batch"))
+    return MergedTable(spark, path, SEEN_PAYLOADS, F.col("season"), first)
+
+
+def new_payloads(valid: DataFrame, seen: MergedTable, batch_id: int) -> DataFrame:
+    """One payload of each distinct (series, season, round, body) that no earlier batch had."""
+    request = F.struct("series", "season", "round", F.sha2("body", 256).alias("body"))
+    valid = valid.withColumn("payload", F.sha2(F.to_json(request), 256))
+    known = seen.merge(valid.select("payload", "season", F.lit(batch_id).alias("batch")))
+    return valid.dropDuplicates(["payload"]).join(known.where(F.col("batch") == batch_id).select("payload"), "payload", "left_semi")
 
 
 def stream_feed_payloads(
@@ -78,13 +89,35 @@ def stream_feed_payloads(
     quarantine_sink: str,
     checkpoint: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """Flatten results payloads as they land; invalid payloads go to the quarantine sink."""
-    rows, bad = flat_results_stream(read_landed(spark, source, schema))
-    return [
-        write_landed(rows, sink, f"{checkpoint}/rows", available_now=available_now),
-        write_landed(bad, quarantine_sink, f"{checkpoint}/quarantine", available_now=available_now),
-    ]
+    """Flatten results payloads as they land; invalid payloads go to the quarantine sink.
+
+    Each distinct (series, season, round, body) of a valid payload contributes
+    its rows once, whichever batch it arrives in.  Both sinks get a folder per batch.
+    """
+    seen = seen_payloads(spark, f"{checkpoint}/seen")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        judged = feed.judge_payloads(batch, "results").persist(StorageLevel.DISK_ONLY)
+        try:
+            fresh = new_payloads(judged.where(F.col("reason").isNull()), seen, batch_id)
+            rows = coerce_results(feed.results_as_landed(feed.parse_bodies(fresh)), keep_ingested_at=False)
+            rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+            feed.quarantine(judged).write.mode("overwrite").parquet(f"{quarantine_sink}/batch={batch_id}")
+        finally:
+            judged.unpersist()
+
+    return [for_each_batch(read_landed(spark, source, schema, max_files_per_trigger), land, f"{checkpoint}/stream", available_now)]
+
+
+def for_each_batch(
+    stream: DataFrame, work: Callable[[DataFrame, int], None], checkpoint: str,
+    available_now: bool = True, processing_time: str = "1 minute",
+) -> StreamingQuery:
+    """Run ``work`` on every batch; after a failure a batch runs again under the same number."""
+    writer = stream.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint)
+    return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": processing_time})).start()
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
