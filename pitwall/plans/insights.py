@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import mentions, profiles, standings_check
+from pitwall.operators import mentions, profiles, race_order, standings_check
 from pitwall.plans.jobs import current_typed_results
 from pitwall.plans.prepare import complete_results
 from pitwall.sources import feed
@@ -31,3 +31,8 @@ def reconcile_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = read_table(spark, data_dir, "feed_payloads")
     given = feed.standings_rows(feed.latest_valid(feed.judge_payloads(payloads, "standings"), "standings"))
     return standings_check.reconcile_standings(given, complete_results(read_table(spark, data_dir, "race_results"), payloads))
+
+
+def predict_race_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected finishing order of every race that has qualifying but no results yet."""
+    return race_order.predict_race_order(current_typed_results(spark, data_dir), read_table(spark, data_dir, "qualifying_results"))

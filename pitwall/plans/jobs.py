@@ -404,13 +404,12 @@ def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = feature_plan.build_race_features(current_typed_results(spark, data_dir))
-    return splits.time_split(features).select(*RESULT_KEY, "split")
+    """The labels depend on dates and keys alone, so no feature is built for them."""
+    return splits.time_split(current_typed_results(spark, data_dir).select(*RESULT_KEY, "date")).select(*RESULT_KEY, "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = feature_plan.build_race_features(current_typed_results(spark, data_dir))
-    return splits.stratified_split(features, seed=42).select(*RESULT_KEY, "split")
+    return splits.stratified_split(current_typed_results(spark, data_dir).select(*RESULT_KEY), seed=42)
 
 
 def write_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -643,17 +642,11 @@ def stream_news_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fitted forecaster
 
 
-def _forecasting_inputs(spark: SparkSession, data_dir: str):
-    """Labelled feature table, scales and samples; the time split writes the features once."""
-    labelled = feature_plan.build_point_in_time_features(current_typed_results(spark, data_dir))
-    scales = storage.materialize(model.target_scales(labelled), "scales")
-    samples = storage.materialize(model.labelled_samples(labelled, scales=scales), "samples")
-    return labelled.drop("split"), samples, scales
-
-
 def _fitted(spark: SparkSession, data_dir: str):
-    features, samples, scales = _forecasting_inputs(spark, data_dir)
-    return model.fit_forecaster(samples, scales), features, samples
+    """A forecaster fitted on the training part, the current results and all samples."""
+    results = splits.time_split(current_typed_results(spark, data_dir))
+    samples = storage.materialize(model.forecast_samples(results), "samples")
+    return model.fit_forecaster(samples), results.drop("split"), samples
 
 
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -663,28 +656,25 @@ def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     forecaster, _, samples = _fitted(spark, data_dir)
     folder = new_folder(spark, "forecaster")
-    model.save_forecaster(forecaster, folder)
-    report = storage.materialize(model.coverage(forecaster, samples), "coverage")
-    report.write.mode("overwrite").parquet(f"{folder}/validation")
-    return report.select("horizon", "quantile", "n", "coverage")
+    model.save_forecaster(spark, forecaster, f"{folder}/model")
+    model.coverage(forecaster, samples).write.parquet(f"{folder}/validation")
+    return spark.read.parquet(f"{folder}/validation").select("horizon", "quantile", "n", "coverage")
 
 
 def forecast_driver_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    forecaster, features, _ = _fitted(spark, data_dir)
-    return model.forecast(forecaster, features, n_races=3)
+    forecaster, results, _ = _fitted(spark, data_dir)
+    return model.forecast(forecaster, results, n_races=3)
 
 
 def forecaster_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save and reload a fitted forecaster; its forecasts must equal the original's."""
-    forecaster, features, _ = _fitted(spark, data_dir)
-    before = storage.materialize(model.forecast(forecaster, features), "forecast_before")
+    """Save and reload a fitted forecaster, and forecast with the reloaded one."""
+    forecaster, results, _ = _fitted(spark, data_dir)
     folder = new_folder(spark, "forecaster")
-    model.save_forecaster(forecaster, folder)
-    after = model.forecast(model.load_forecaster(spark, folder), features)
-    bad = before.exceptAll(after.select(*before.columns)).unionByName(after.exceptAll(before.select(*after.columns)))
-    if bad.limit(1).count():
-        raise RuntimeError("reloaded forecaster gives different forecasts")
-    return after
+    model.save_forecaster(spark, forecaster, folder)
+    again = model.load_forecaster(spark, folder)
+    if again != forecaster:
+        raise RuntimeError("the reloaded forecaster differs from the saved one")
+    return model.forecast(again, results)
 
 
 def lag_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -697,11 +687,26 @@ def variable_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.variable_importance(forecaster, samples)
 
 
+def backtest_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every season by a model of the seasons before it, and compare with the median of recent points."""
+    samples = model.forecast_samples(current_typed_results(spark, data_dir), baseline=True)
+    return model.backtest(storage.materialize(samples, "samples"))
+
+
+def forecast_race_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points and position of every driver's next three races, with a summary that states both."""
+    forecaster, results, _ = _fitted(spark, data_dir)
+    found = model.outlook(forecaster, results).join(explain.latest_names(results), "driver_id", "left")
+    return found.select(
+        "driver_id", "race_number", "predicted_points", "confidence_80_lower", "confidence_80_upper", "predicted_position",
+        explain.summary_list(F.col("predicted_position")).alias("summary"),
+    )
+
+
 def explain_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explanations of the fitted model's next-race forecasts, written once and read back."""
-    forecaster, features, _ = _fitted(spark, data_dir)
-    results = current_typed_results(spark, data_dir, written=True)
-    forecasts = explain.next_race_forecasts(model.forecast(forecaster, features, n_races=1), results)
+    forecaster, results, _ = _fitted(spark, data_dir)
+    forecasts = explain.next_race_forecasts(model.forecast(forecaster, results, n_races=1), results)
     requests = read_table(spark, data_dir, "retrieval_requests")
     corpus = read_table(spark, data_dir, "news_corpus")
     hits = storage.materialize(retrieval.retrieve(requests, corpus), "hits")

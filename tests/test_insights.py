@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
-from pitwall.operators import profiles, standings_check
-from pitwall.plans import insights
+from pitwall.operators import profiles, race_order, standings_check
+from pitwall.plans import insights, jobs
+from pitwall.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck_for
 
 
@@ -33,3 +35,33 @@ def test_standings_of_either_side_stay(spark):
         ("s", 2024, "both", 30.1, 30.1, 0.0, 1, 2), ("s", 2024, "listed", 5.0, None, None, 0, None),
         ("s", 2024, None, None, None, None, None, None), ("s", 2024, "scorer", None, 3.0, None, None, 0),
     ])
+
+
+def test_order_of_coming_races(spark, sf001):
+    qualifying = read_table(spark, sf001, "qualifying_results")
+    results = jobs.current_typed_results(spark, sf001)
+    found = race_order.predict_race_order(results, qualifying.union(qualifying)).collect()
+    expected = duck_for(sf001).execute(
+        "SELECT DISTINCT series, season, round, driver_id FROM qualifying_results q WHERE NOT EXISTS "
+        "(SELECT 1 FROM race_results r WHERE r.series = q.series AND r.season = q.season AND r.round = q.round)"
+    ).fetchall()
+    assert sorted(tuple(r)[:4] for r in found) == sorted(expected)
+    races = {}
+    for r in found:
+        races.setdefault(tuple(r)[:3], []).append(r)
+    for rows in races.values():
+        rows.sort(key=lambda r: (r.predicted_position, r.driver_id))
+        assert [r.predicted_order for r in rows] == list(range(1, len(rows) + 1)) and rows[0].predicted_position >= 1
+    places = {tuple(r)[:4]: r.position for r in qualifying.select("series", "season", "round", "driver_id", "position").collect()}
+    known = [(r.predicted_position, places[tuple(r)[:4]]) for r in found if places[tuple(r)[:4]] is not None]
+    assert np.corrcoef(*zip(*known))[0, 1] > 0.5
+
+
+def test_order_without_history(spark):
+    """Two drivers never seen before, one of them without a time or position, in the only race."""
+    rows = [("s", 2024, 1, "GP", d, d, "t", p, q, None, None) for d, p, q in (("a", 2, "1:21.0"), ("b", 1, "1:20.0"), ("c", None, None))]
+    names = "series string, season int, round int, race_name string, driver_id string, driver_name string, constructor_id string"
+    qualifying = spark.createDataFrame(rows, f"{names}, position int, q1 string, q2 string, q3 string")
+    results = spark.createDataFrame([], f"{names}, position double, points double")
+    found = {r.driver_id: (r.predicted_order, r.predicted_position) for r in race_order.predict_race_order(results, qualifying).collect()}
+    assert found == {"b": (1, 1.0), "a": (2, 2.0), "c": (3, 2.0)}

@@ -1,68 +1,128 @@
-"""The fitted forecaster: quantile laws, coverage, persistence and horizon limits."""
+"""The fitted forecaster: quantile laws, coverage, backtest, importance and persistence."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.operators import model, splits
-from pitwall.plans import features, jobs
+from pitwall.operators import linear, model, splits
+from pitwall.plans import jobs
 from pitwall.storage import materialize, new_folder
 
 
 @pytest.fixture(scope="module")
 def fitted(spark, sf001):
-    feats = materialize(features.build_race_features(jobs.current_typed_results(spark, sf001)), "test_features")
-    labelled = splits.time_split(feats)
-    scales = materialize(model.target_scales(labelled), "test_scales")
-    samples = materialize(model.labelled_samples(labelled, scales=scales), "test_samples")
-    return model.fit_forecaster(samples, scales), feats, samples
+    results = splits.time_split(jobs.current_typed_results(spark, sf001))
+    samples = materialize(model.forecast_samples(results, baseline=True), "test_samples")
+    return model.fit_forecaster(samples), results, samples
+
+
+def test_weights_equal_least_squares(spark):
+    rng = np.random.default_rng(3)
+    x, group = rng.normal(size=(300, 4)), rng.integers(0, 3, 300)
+    y = np.column_stack([x @ [1, 2, 3, 4] + 5 + rng.normal(size=300), rng.normal(size=300)])
+    rows = [(int(g), a.tolist(), [float(b[0]), None if i % 3 else float(b[1])]) for i, (g, a, b) in enumerate(zip(group, x, y))]
+    sums = linear.product_sums(spark.createDataFrame(rows, "g int, x array<double>, y array<double>").repartition(5), ["g"])
+    for known, target in (([0], 0), ([0, 2], 0), ([0, 1, 2], 1)):
+        here = np.isin(group, known) & ((target == 0) | (np.arange(300) % 3 == 0))
+        full = np.column_stack([np.ones(here.sum()), x[here]])
+        expected = np.linalg.lstsq(full, y[here, target], rcond=None)[0]
+        assert np.allclose(linear.solve(sum(sums[g, target] for g in known), penalty=0), expected)
 
 
 def test_forecast_laws(fitted):
-    forecaster, feats, _ = fitted
-    out = model.forecast(forecaster, feats, n_races=3).collect()
-    assert out
+    forecaster, results, _ = fitted
+    out = model.outlook(forecaster, results).collect()
+    names = ["confidence_95_lower", "confidence_80_lower", "predicted_points", "confidence_80_upper", "confidence_95_upper"]
     for r in out:
-        values = [r["confidence_95_lower"], r["confidence_80_lower"], r["predicted_points"],
-                  r["confidence_80_upper"], r["confidence_95_upper"]]
-        assert all(v is not None and v >= 0 for v in values)
-        assert values == sorted(values)
-    drivers = {r["driver_id"] for r in out}
-    assert {r["race_number"] for r in out} == {1, 2, 3} and len(out) == 3 * len(drivers)
+        values = [r[n] for n in names]
+        assert values[0] >= 0 and values == sorted(values) and r.predicted_position >= 1
+    eligible = results.groupBy("driver_id").count().where("count >= 5").count()
+    assert {r.race_number for r in out} == {1, 2, 3} and len(out) == 3 * eligible == 3 * len({r.driver_id for r in out})
+
+
+def test_last_results_give_the_inputs_of_the_whole_history(fitted):
+    results = model.team_inputs(fitted[1])
+    last = model.origin_inputs(results).withColumn("n", F.max("race_index").over(model.windows.whole_career())).where("race_index = n")
+    newest = model.Window.partitionBy("driver_id").orderBy(*[F.col(c).desc() for c in ("season", "round", "series")])
+    recent = results.withColumn("back", F.row_number().over(newest)).where(F.col("back") <= model.LAGS + 1)
+    whole = {r.driver_id: r for r in last.collect()}
+    same = [
+        all(abs(r[c] - whole[r.driver_id][c]) < 1e-9 for c in model.ORIGIN_INPUTS)
+        for r in model.origin_inputs(recent).where("back = 1").collect()
+    ]
+    assert np.mean(same) > 0.98  # a series that runs into the next year can put an earlier date later
 
 
 def test_validation_coverage(fitted):
     forecaster, _, samples = fitted
-    cov = model.coverage(forecaster, samples).collect()
-    by_h = {}
-    for r in cov:
-        by_h.setdefault(r["horizon"], []).append((r["quantile"], r["coverage"], r["n"]))
-    for h, rows in by_h.items():
+    by_horizon = {}
+    for r in model.coverage(forecaster, samples).collect():
+        by_horizon.setdefault(r.horizon, []).append((r.quantile, r.coverage, r.n))
+    assert set(by_horizon) == {1, 2, 3}
+    for rows in by_horizon.values():
         rows.sort()
         assert [c for _, c, _ in rows] == sorted(c for _, c, _ in rows)
-        median = [c for q, c, _ in rows if q == 0.5][0]
-        assert abs(median - 0.5) <= 0.15
+        share = {q: c for q, c, _ in rows}
+        assert abs(share[0.5] - 0.5) <= 0.15 and share[0.975] >= 0.93
         assert len({n for _, _, n in rows}) == 1
 
 
-def test_train_targets_stay_in_training(fitted):
+def test_backtest(fitted):
+    _, _, samples = fitted
+    rows = model.backtest(samples).collect()
+    seasons = sorted({r.season for r in samples.select("season").distinct().collect()})
+    assert {(r.season, r.horizon) for r in rows} == {(s, h) for s in seasons[1:] for h in (1, 2, 3)}
+    for r in rows:
+        assert r.coverage_95 >= r.coverage_80
+        if r.n >= 1000:
+            assert r.mae <= 1.25 * r.baseline_mae and r.coverage_80 >= 0.7 and r.coverage_95 >= 0.85
+
+
+def test_a_season_is_forecast_from_earlier_ones_only(fitted):
+    """Changing the last season's results changes no forecaster, but that of all samples."""
     _, _, samples = fitted
-    train = samples.where((F.col("split") == "train") & (F.col("split_3") == "train"))
-    assert train.where(F.col("split_2") != "train").count() == 0
+    last = samples.agg(F.max("season")).first()[0]
+    changed = samples.withColumn("y", F.when(F.col("season") == last, F.transform("y", lambda v: 25 - v)).otherwise(F.col("y")))
+    (before, whole), (after, other) = model.walk_forward(samples), model.walk_forward(changed)
+    for season in before:
+        for h in (1, 2, 3):
+            assert np.allclose(before[season].weights[h], after[season].weights[h])
+            assert before[season].curves[h] == after[season].curves[h]
+    assert not np.allclose(whole.weights[1], other.weights[1])
+
+
+def test_importance_equals_a_second_run_on_changed_inputs(fitted):
+    forecaster, _, samples = fitted
+    held = samples.where("split = 'validation'")
+    losses = model.ablation_losses(forecaster, held, {"a": ["lag_2", "team_race"]})
+    places = [model.INPUTS.index(c) for c in ("lag_2", "team_race")]
+    means = F.array(*[F.array(*map(F.lit, forecaster.scales[h])) for h in (1, 2, 3)])[F.col("horizon") - 1]
+    changed = held.withColumn("x", F.transform("x", lambda v, i: F.when(i.isin(places), means[i]).otherwise(v)))
+    assert np.isclose(model.ablation_losses(forecaster, changed, {})[""], losses["a"])
+    assert losses["a"] != losses[""]
+    weights = [r.weight for r in model.lag_importance(forecaster, samples).collect()]
+    assert len(weights) == model.LAGS and np.isclose(sum(weights), 1)
+    importance = {r.variable: r for r in model.variable_importance(forecaster, samples).collect()}
+    assert importance["points"].encoder > 0 and importance["points"].decoder == 0 and importance["circuit"].encoder == 0
 
 
 def test_round_trip_and_limits(spark, fitted):
-    forecaster, feats, _ = fitted
+    forecaster, results, _ = fitted
     folder = new_folder(spark, "test_forecaster")
-    model.save_forecaster(forecaster, folder)
-    again = model.load_forecaster(spark, folder)
-    a = sorted(map(tuple, model.forecast(forecaster, feats).collect()))
-    b = sorted(map(tuple, model.forecast(again, feats).collect()))
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert x[:2] == y[:2] and all(abs(p - q) <= 1e-9 * max(1.0, abs(p)) for p, q in zip(x[2:], y[2:]))
+    model.save_forecaster(spark, forecaster, folder)
+    assert model.load_forecaster(spark, folder) == forecaster
     with pytest.raises(ValueError):
-        model.forecast(forecaster, feats, n_races=4)
+        model.forecast(forecaster, results, n_races=4)
     with pytest.raises(FileNotFoundError):
         model.load_forecaster(spark, new_folder(spark, "no_model"))
+
+
+def test_outlook_text_states_its_numbers(spark, data_root):
+    rows = jobs.forecast_race_outlook(spark, f"{data_root}/sf0.001").collect()
+    assert rows
+    for r in rows:
+        _, points, position, band, end = r.summary.split("\n")
+        assert points == f"- Expected Points: {r.predicted_points:.1f}" and position == f"- Expected Position: P{int(r.predicted_position)}"
+        assert band == f"- 80% Confidence Range: {r.confidence_80_lower:.1f} - {r.confidence_80_upper:.1f} points" and end == ""
