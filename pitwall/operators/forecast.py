@@ -159,6 +159,13 @@ def normalize_target(results: DataFrame, floor: float = 0.001) -> DataFrame:
     return df.withColumn("target_scaled", (F.col("target_transformed") - F.col("center")) / F.col("scale"))
 
 
+# The features that samples hold.
+SAMPLE_COLUMNS = [
+    "driver_id", "race_index", "points", "position", "grid", "circuit_encoded", "days_since_last_race",
+    "constructor_id", "driver_experience_years", "career_wins", "career_podiums",
+]
+
+
 def sequence_samples(features: DataFrame, max_encoder_length: int = 10, max_prediction_length: int = 3) -> DataFrame:
     """Per driver and origin t: history rows with race_index in [t-9, t], future rows in [t+1, t+3].
 

@@ -506,8 +506,8 @@ def build_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = feature_plan.build_race_features(current_typed_results(spark, data_dir))
-    return forecasting.sequence_samples(features)
+    results = current_typed_results(spark, data_dir)
+    return forecasting.sequence_samples(feature_plan.build_race_features(results, columns=forecasting.SAMPLE_COLUMNS))
 
 
 def normalize_target(spark: SparkSession, data_dir: str) -> DataFrame:

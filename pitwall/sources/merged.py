@@ -61,15 +61,14 @@ class MergedTable:
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/version-{holders[p]:08d}/part={p}" for p in kept])
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge the rows of ``batch``, and return the parts that they touched as they are now."""
-        rows = self.reduce(self._typed(batch)).select(*self.schema.names).persist(StorageLevel.DISK_ONLY)
-        try:
-            touched, holders = self._parts_of(rows), self.holders()
-            known = [p for p in touched if p in holders]
-            merged = self.reduce(rows.unionByName(self.read(known, holders))) if known else rows
-            return self._commit(merged, touched, holders)
-        finally:
-            rows.unpersist()
+        """Merge the rows of ``batch``, and return the parts that they touched as they are now.
+
+        The keys are read once before the rows, to find the parts.
+        """
+        rows = self._typed(batch)
+        touched, holders = self._parts_of(rows), self.holders()
+        known = [p for p in touched if p in holders]
+        return self._commit(self.reduce(rows.unionByName(self.read(known, holders)) if known else rows), touched, holders)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of all rows of their parts."""
