@@ -6,7 +6,7 @@ stay open.  The second pass gives an open block the label of its nearest decided
 neighbours.  Elements that state their own purpose (navigation, footers, forms,
 blocks classed as adverts, notices or comments) are left out, unless the page's
 text turns out to be inside them: a form or a layout class often wraps a whole
-page.  Blocks inside an article element only need to be free of links.
+page.  Inside an article element the same two passes leave out less.
 """
 
 from __future__ import annotations
@@ -41,10 +41,14 @@ FEW_LINKS = 0.2
 
 INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span
-    strike strong sub sup time tt u var wbr img""".split()
+    strike strong sub sup time tt u var wbr img
+    math mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder
+    munderover semantics""".split()
 )
-# Elements whose content is never text of the page; they end at their own closing tag only.
-RAW = frozenset("script style textarea title noscript template iframe svg math object select".split())
+# Elements whose content is never text of the page.  Those that are plain text for a
+# browser go on to the end of the page if they are not closed; the others then count as empty.
+PLAIN = frozenset("script style textarea title".split())
+RAW = PLAIN | frozenset("noscript template iframe svg object select annotation annotation-xml".split())
 # Elements around the text, by name or by a word of their class, id or role.
 ASIDE = frozenset("nav footer aside form menu dialog button".split())
 ASIDE_WORDS = frozenset(
@@ -70,6 +74,9 @@ _ENDS["li"] = [*_ENDS["li"], (frozenset(["li"]), _LISTS)]
 _ENDS |= dict.fromkeys(["dd", "dt"], [*_ENDS["dd"], (frozenset(["dd", "dt"]), _SCOPE | {"dl"})])
 _TABLE_PARTS = _ROWS | {"table", "tbody", "thead", "tfoot", "caption"}
 
+# Words that make a label of several words a part of the text, such as the price of a share.
+TEXT_WORDS = frozenset("article body content copy data lead market paragraph price prices quote story table text value".split())
+
 # How firmly an element says that it stands beside the text: by a part of a label, a whole label, or its kind.
 HINTED, LABELLED, CERTAIN = range(3)
 
@@ -88,7 +95,8 @@ class Block:
     """White-space-normalised text, the share of it inside links, and where it stands.
 
     ``beside`` has the firmness and the label of each element around the block
-    that says it stands beside the text.
+    that says it stands beside the text.  ``loose`` marks blocks that a main
+    element holds, and no article element.
     """
 
     text: str
@@ -96,6 +104,7 @@ class Block:
     in_article: bool
     heading: bool
     beside: frozenset[tuple[int, str]] = frozenset()
+    loose: bool = False
 
     @cached_property
     def stop_share(self) -> float:
@@ -103,6 +112,10 @@ class Block:
         return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
 
 
+def _names_aside(words: list[str], in_article: bool) -> bool:
+    return not ASIDE_WORDS.isdisjoint(words) and not (in_article and not TEXT_WORDS.isdisjoint(words))
+
+
 def _beside(name: str, rest: str, in_article: bool) -> tuple[int, str] | None:
     """How firmly an element says that it stands beside the text, and by which name or label."""
     if name == "form":
@@ -116,7 +129,7 @@ def _beside(name: str, rest: str, in_article: bool) -> tuple[int, str] | None:
     if _HIDDEN.search(rest):
         return CERTAIN, "hidden"
     labels = [label for match in _LABELS.findall(rest) for label in "".join(match).lower().split()]
-    found = [label for label in labels if not ASIDE_WORDS.isdisjoint(_WORD.findall(label))]
+    found = [label for label in labels if _names_aside(_WORD.findall(label), in_article)]
     whole = [label for label in found if label in ASIDE_WORDS]
     return (LABELLED, whole[0]) if whole else (HINTED, found[0]) if found else None
 
@@ -135,7 +148,7 @@ def blocks(page: str) -> list[Block]:
             text = " ".join(entities.unescape("".join(pieces)).split())
             if text:
                 links = " ".join(entities.unescape(" ".join(linked)).split())
-                found.append(Block(text, min(1.0, len(links) / len(text)), articles > 0, heading, around))
+                found.append(Block(text, min(1.0, len(links) / len(text)), articles > 0, heading, around, not n_open["article"]))
         parts.clear()
 
     def end(names: frozenset[str], limits: frozenset[str]) -> None:
@@ -170,8 +183,9 @@ def blocks(page: str) -> list[Block]:
             continue
         name, ending = tag["name"].lower(), bool(tag["end"])
         if name in RAW and not ending:
-            closing = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, position)
-            position = closing.end() if closing else len(page)
+            if name in PLAIN or not tag["rest"].endswith("/>"):
+                closing = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, position)
+                position = closing.end() if closing else len(page) if name in PLAIN else position
             continue
         if name == "br":
             parts.setdefault(beside, ([], []))[0].append(" ")
@@ -243,21 +257,28 @@ def _is_text(block: Block, foreign: bool) -> bool:
     return len(block.text) >= LONG_BLOCK and block.link_share <= FEW_LINKS and (foreign or block.stop_share >= MIN_STOP_SHARE)
 
 
-def classify(found: list[Block]) -> list[bool]:
-    """Which blocks belong to the main text."""
-    labels: list[bool | None] = []
-    foreign = _is_foreign(found)
-    for block in found:
-        if block.link_share > LINK_SHARE:
-            labels.append(False)
-        elif block.in_article:
-            labels.append(True)
-        elif len(block.text) < LONG_BLOCK:
-            labels.append(False if block.link_share > FEW_LINKS else None)
-        else:
-            labels.append(_is_text(block, foreign))
-    if not any(labels):  # nothing is clearly text: a page of short blocks
-        return [label is None and block.stop_share >= MIN_STOP_SHARE for label, block in zip(labels, found)]
+def _first_pass(block: Block, foreign: bool) -> bool | None:
+    """Whether a block is main text by its own measures; None leaves it to its neighbours.
+
+    A long block of an article is text; of a main element only if it has some stop
+    words.  In both, a sentence that is mostly a link stays open.
+    """
+    if block.link_share > LINK_SHARE:
+        sentence = block.text.rstrip("\"')»”’").endswith((".", "!", "?")) and block.stop_share >= MIN_STOP_SHARE
+        return None if block.in_article and block.link_share < 1 and sentence else False
+    if len(block.text) < LONG_BLOCK:
+        return False if block.link_share > FEW_LINKS and not block.in_article else None
+    if block.in_article:
+        return foreign or not block.loose or block.stop_share >= MIN_STOP_SHARE / 3
+    return _is_text(block, foreign)
+
+
+def _second_pass(found: list[Block], labels: list[bool | None]) -> list[bool]:
+    """Give each open block the label of its nearest decided neighbours.
+
+    Of two that differ a heading follows the next one, a block inside an article
+    the text, and others the nearer one.
+    """
     decided = [i for i, label in enumerate(labels) if label is not None]
     result, at = [], 0
     for i, label in enumerate(labels):
@@ -268,17 +289,33 @@ def classify(found: list[Block]) -> list[bool]:
             at += 1
         left = decided[at - 1] if at else None
         right = decided[at] if at < len(decided) else None
-        if left is None or right is None:
-            result.append(bool(labels[right if left is None else left]) and found[i].heading | (left is not None))
+        if left is None and right is None:
+            result.append(True)
+        elif left is None or right is None:
+            known = labels[right if left is None else left]
+            result.append(bool(known) and (found[i].heading or found[i].in_article or left is not None))
         elif labels[left] == labels[right]:
             result.append(bool(labels[left]))
         elif found[i].heading:
             result.append(bool(labels[right]))
         else:
-            result.append(bool(labels[left if i - left <= right - i else right]))
+            result.append(found[i].in_article or bool(labels[left if i - left <= right - i else right]))
     return result
 
 
+def classify(found: list[Block]) -> list[bool]:
+    """Which blocks belong to the main text.  Blocks inside an article have only each other as neighbours."""
+    foreign = _is_foreign(found)
+    labels = [_first_pass(block, foreign) for block in found]
+    inside = [i for i, block in enumerate(found) if block.in_article]
+    kept = _second_pass([found[i] for i in inside], [labels[i] for i in inside])
+    for i, label in zip(inside, kept):
+        labels[i] = label
+    if not any(labels):  # nothing is clearly text: a page of short blocks
+        return [label is None and block.stop_share >= MIN_STOP_SHARE for label, block in zip(labels, found)]
+    return _second_pass(found, labels)
+
+
 def main_text(page: str | None) -> str:
     """Main text of one page, its blocks joined by a blank line; empty if there is none."""
     found = leave_out_asides(blocks(page or ""))

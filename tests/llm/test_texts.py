@@ -163,3 +163,37 @@ def test_main_text_inside_elements_that_usually_stand_beside_it():
 ])
 def test_main_text_without_end_tags(page, expected):
     assert main_text.main_text(page).split() == expected.split()
+
+
+TEXT = "This is the story of a page that has more than enough words to be taken for the text of an article."
+
+
+@pytest.mark.parametrize("inside, expected", [
+    ("<p>A</p><svg viewBox='0' /><p>B</p>", "A B"),
+    ("<p>A</p><object data=x><p>B</p>", "A B"),
+    ("<p>A <svg><title>N</title></svg> <object>N</object>B</p>", "A B"),
+    ("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then</p>", "If x=2 then"),
+    ("<p>See <a href=x>our full report on the races of this year</a>.</p>", "See our full report on the races of this year ."),
+    ("<div class='share-price'>The share rose to 3.</div>", "The share rose to 3."),
+    ("<div class='share-buttons'>Tell others</div>", ""),
+    ("<ul><li><a href=a>Other story</a><li><a href=b>One more story</a></ul>", ""),
+])
+def test_main_text_inside_articles(inside, expected):
+    for element in ("article", "main"):
+        page = f"<{element}><h1>Head</h1><p>{TEXT}</p>{inside}<p>{TEXT}</p></{element}>"
+        words = [w for part in ("Head", TEXT, expected, TEXT) for w in part.replace(" .", ".").split()]
+        assert main_text.main_text(page).split() == words
+
+
+def test_main_text_leaves_unlabelled_lists_out_of_main_elements():
+    menu = "<div>Races Cars Teams Drivers Tyres Engines Wings Brakes Helmets Gloves Suits Boots Flags Cones Pits Kerbs</div>"
+    assert main_text.main_text(f"<main>{menu}<p>Short.</p><p>{TEXT}</p>{menu}</main>") == f"Short.\n\n{TEXT}"
+
+
+def test_pages_of_any_length_and_number(spark):
+    rows = [(1, "u", f"<article><p>{TEXT}</p></article>"), (1, "u", f"<article><p>{TEXT}</p></article>"), (2, None, None)]
+    rows.append((3, "long", "<article>" + f"<p>{TEXT}</p>" * 20000))
+    pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
+    found = sorted((r.page_id, r.n_chars) for r in main_text.extract(pages).collect())
+    assert found == [(1, len(TEXT)), (1, len(TEXT)), (2, 0), (3, 20000 * (len(TEXT) + 2) - 2)]
+    assert main_text.extract(pages.limit(0)).count() == 0
