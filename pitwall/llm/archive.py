@@ -9,6 +9,8 @@ its digest stops the read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +32,21 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*groups), _DIGITS, _BASE32)
 
 
-def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES) -> None:
+def write_archive(
+    pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTES, archived_at: dt.datetime | None = None
+) -> None:
     """Archive pages (``page_id``, ``url``, ``html``) in a new folder ``path``.
 
+    All records are dated ``archived_at``, by default now; a time without a zone is UTC.
+
     A NULL ``html`` is an empty payload and a NULL ``url`` an empty target.  Of
     the pages with equal payloads of at least ``revisit_bytes`` bytes, the one
     with the smallest id becomes the response and the others refer to it.
     Other columns are not read.
     """
     spark = pages.sparkSession
+    at = archived_at or dt.datetime.now(dt.timezone.utc)
+    date = at.astimezone(dt.timezone.utc) if at.tzinfo else at
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
@@ -54,6 +62,7 @@ def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTE
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), record_id(F.col("page_id"))),
+        F.lit(f"WARC-Date: {date:%Y-%m-%dT%H:%M:%SZ}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " ")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), record_id(F.col("first_page")))),

@@ -28,6 +28,7 @@ LOWER = bytes(range(ord("a"), ord("z") + 1))
 
 # Rows on which the rules are timed; the verdicts do not depend on it.
 ORDER_SAMPLE_ROWS = 2000
+SAMPLE_CHARS = 20_000
 
 
 @dataclass(frozen=True)
@@ -89,11 +90,12 @@ RULES = (
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = ORDER_SAMPLE_ROWS) -> tuple[Rule, ...]:
     """Rules by falling rejections per second, measured on the first ``sample_rows`` rows.
 
-    The sample is read from as few partitions as hold it.  Each rule is timed
+    Only the first ``SAMPLE_CHARS`` of a text are timed; verdicts are always made on
+    whole texts.  The sample is read from as few partitions as hold it.  Each rule is timed
     on a block of its own, so it pays for all that it needs.  An empty table
     leaves the order as given.
     """
-    texts = pa.array([row.text for row in docs.select("text").take(sample_rows)], pa.string())
+    texts = pa.array([row.text for row in docs.select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).take(sample_rows)], pa.string())
     gain = []
     for rule in rules:
         began, rejected = time.perf_counter(), 0

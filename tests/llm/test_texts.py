@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import os
 import re
@@ -121,10 +122,27 @@ def test_packing_uses_the_fewest_sequences(seed):
     assert (np.bincount(pieces["doc"], weights=pieces["length"], minlength=200) == lengths).all()
 
 
+def test_archived_pages_match_the_records_of_each_page(spark, tmp_path):
+    """Digests, types and references of stored pages, with repeated rows and an empty table beside them."""
+    texts = ["same", None, "", "x" * 50, "same", "é"]
+    rows = [(10 - i, f"u{i}", t, "y") for i, t in enumerate(texts)]
+    (tmp_path / "data").mkdir()
+    spark.createDataFrame(rows, "page_id long, url string, html string, digest string").write.parquet(str(tmp_path / "data" / "pages.parquet"))
+    for row in archive.archived_pages(spark, str(tmp_path / "data")).collect():
+        payload = (texts[10 - row.page_id] or "").encode()
+        first = min(10 - i for i, t in enumerate(texts) if (t or "").encode() == payload)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected = ("response", None) if first == row.page_id else ("revisit", first)
+        assert tuple(row) == (row.page_id, len(payload), digest, *expected)
+    archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "none"))
+    assert archive.rebuild_records(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(3, "u3", "same"), (1, None, "same"), (2, "u\r\n2", None), (4, "u4", ""), (5, "u5", "é" * 5000)]
-    archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
+    archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"), archived_at=dt.datetime(2024, 5, 6, 7, 8, 9))
     records = {r.page_id: bytes(r.record).decode() for r in archive.rebuild_records(spark, str(tmp_path / "a")).collect()}
+    assert all("\r\nWARC-Date: 2024-05-06T07:08:09Z\r\n" in r for r in records.values())
     assert "WARC-Type: revisit" in records[3] and "<urn:page:1>" in records[3]
     assert records[1].endswith("\r\n\r\nsame\r\n\r\n") and "WARC-Type: response" in records[1]
     assert base64.b32encode(hashlib.sha1(("é" * 5000).encode()).digest()).decode() in records[5]
