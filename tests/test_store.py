@@ -58,3 +58,25 @@ def test_slice_append_runs_once(spark):
     assert [(r["round"], r["driver_id"]) for r in added] == [(2, "a")]
     assert store.append_missing_slices(spark, incoming, folder).count() == 0
     assert spark.read.parquet(folder).count() == 2
+
+
+def test_a_merge_writes_only_the_seasons_it_touches(spark):
+    path = new_folder(spark, "test_current")
+    old = _row(1, "a", "1", T)
+    spark_rows = lambda *rows: spark.createDataFrame(rows, LANDED_RESULTS)
+    store.merge_current_results(spark, spark_rows(("s", 2023, *old[2:]), old), path)
+    table = store.current_results_table(spark, path)
+    assert table.holders() == {2023: 1, 2024: 1}
+    touched = table.merge(spark_rows(_row(1, "a", "2", T + dt.timedelta(days=1))))
+    assert table.holders() == {2023: 1, 2024: 2}
+    assert [(r.season, r.points) for r in touched.collect()] == [(2024, "2")]
+    assert sorted((r.season, r.points) for r in table.read().collect()) == [(2023, "1"), (2024, "2")]
+    assert table.merge(spark_rows()).count() == 0
+
+
+def test_a_stopped_merge_is_not_seen(spark):
+    path = new_folder(spark, "test_current")
+    store.merge_current_results(spark, spark.createDataFrame([_row(1, "a", "1", T)], LANDED_RESULTS), path)
+    spark.createDataFrame([_row(1, "a", "9", T)], LANDED_RESULTS).write.parquet(f"{path}/version-00000002/part=2024")
+    later = store.merge_current_results(spark, spark.createDataFrame([_row(2, "a", "3", T)], LANDED_RESULTS), path)
+    assert sorted((r["round"], r.points) for r in later.collect()) == [(1, "1"), (2, "3")]
