@@ -161,6 +161,25 @@ def pit_stop_estimates(laps: DataFrame, threshold_seconds: float = 10.0) -> Data
     )
 
 
+def race_overtakes(laps: DataFrame) -> DataFrame:
+    """Who passed whom on which lap, and whether the passed driver was making a pit stop.
+
+    A driver passes another when they were behind after the lap before and are
+    ahead after this one; both need a place after both laps.  Drivers meet per
+    lap of a race, so a group is one field of cars.
+    """
+    race = ["series", "season", "round"]
+    places = laps.where("position is not null").groupBy(*race, "lap", "driver_id").agg(F.min("position").alias("after"))
+    earlier = Window.partitionBy(*race, "driver_id").orderBy("lap")
+    moves = places.withColumns({"before": F.lag("after").over(earlier), "last_lap": F.lag("lap").over(earlier)})
+    moves = moves.where("last_lap = lap - 1").drop("last_lap")
+    passed = moves.toDF(*race, "lap", "passed_id", "passed_after", "passed_before")
+    pairs = moves.join(passed, [*race, "lap"]).where("before > passed_before and after < passed_after")
+    stops = pit_stop_estimates(laps).where("stops > 0").select(*race, F.col("driver_id").alias("passed_id"), "pit_laps")
+    pit_stop = F.coalesce(F.array_contains("pit_laps", F.col("lap")), F.lit(False))
+    return pairs.join(stops, [*race, "passed_id"], "left").select(*race, "lap", "driver_id", "passed_id", pit_stop.alias("pit_stop"))
+
+
 FASTEST_LAP_REPORT_SQL = CURRENT_RESULTS_CTE + f"""
 , t AS (SELECT series, season, round, driver_id, {_seconds_sql('fastest_lap_time')} AS s FROM r)
 , h AS (
@@ -179,3 +198,16 @@ SELECT series, season, round, driver_id, any_value(m) AS median_lap, count(*) FI
        coalesce(list(lap ORDER BY lap) FILTER (slow), []) AS pit_laps, coalesce(sum(t - m) FILTER (slow), 0) AS time_lost
 FROM s GROUP BY series, season, round, driver_id
 """
+
+RACE_OVERTAKES_SQL = f"""
+WITH l AS (
+  SELECT series, season, round, lap, driver_id, min(position) AS place FROM lap_times WHERE position IS NOT NULL GROUP BY ALL
+), m AS (
+  SELECT b.series, b.season, b.round, b.lap, b.driver_id, a.place AS was, b.place AS now
+  FROM l a JOIN l b ON a.series = b.series AND a.season = b.season AND a.round = b.round AND a.driver_id = b.driver_id AND a.lap + 1 = b.lap
+), s AS ({PIT_STOP_ESTIMATES_SQL})
+SELECT m.series, m.season, m.round, m.lap, m.driver_id, o.driver_id AS passed_id,
+       coalesce(list_contains(s.pit_laps, m.lap), false) AS pit_stop
+FROM m JOIN m o ON m.series = o.series AND m.season = o.season AND m.round = o.round AND m.lap = o.lap AND m.was > o.was AND m.now < o.now
+LEFT JOIN s ON s.series = o.series AND s.season = o.season AND s.round = o.round AND s.driver_id = o.driver_id
+"""

@@ -731,6 +731,11 @@ def pit_stop_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.pit_stop_estimates(read_table(spark, data_dir, "lap_times"))
 
 
+def race_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who passed whom on which lap of a race."""
+    return timing.race_overtakes(read_table(spark, data_dir, "lap_times"))
+
+
 def lap_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed, throttle and braking of each car lap by lap."""
     laps, samples, drivers = (read_table(spark, data_dir, t) for t in ("session_laps", "car_samples", "session_drivers"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pitwall.operators import timing
+from pitwall.sources.tables import read_table
+from tests.conftest import assert_same_rows, duck_for
 
 
 def test_time_parsing_and_labels(spark):
@@ -27,3 +29,14 @@ def test_gap_to_pole(spark):
     assert got["a"] == (80.0, 80.0, 0.0)
     assert got["b"] == (82.5, 80.0, 2.5)
     assert got["c"] == (None, 80.0, None)
+
+
+def test_overtakes_by_hand(spark, sf001):
+    """a and b swap twice, b during a's pit stop; c has no place on lap 2, and a row repeats."""
+    laps = [(1, "a", 1, "60"), (1, "b", 2, "60"), (1, "c", 3, "60"), (2, "a", 2, "85"), (2, "b", 1, "60"), (2, "c", None, "60"),
+            (3, "a", 1, "60"), (3, "b", 3, "60"), (3, "c", 2, "60"), (3, "c", 2, "60"), (4, "a", 1, "60"), (4, "b", 2, "60"), (4, "c", 3, "60")]
+    rows = [("s", 2024, 1, n, d, p, t) for n, d, p, t in laps]
+    table = spark.createDataFrame(rows, "series string, season int, round int, lap int, driver_id string, position int, time string")
+    found = sorted(tuple(r)[3:] for r in timing.race_overtakes(table).collect())
+    assert found == [(2, "b", "a", True), (3, "a", "b", False), (4, "b", "c", False)]
+    assert_same_rows(timing.race_overtakes(read_table(spark, sf001, "lap_times")).collect(), duck_for(sf001).execute(timing.RACE_OVERTAKES_SQL).fetchall())
