@@ -3,8 +3,9 @@
 The suffixes of all documents (a suffix starts at every word) form a tree whose
 node at depth 13 holds the suffixes that agree in 13 words; a node reached from
 several documents is a repeat.  No tree is built: fingerprints of words stand for
-its nodes at two depths.  They are dealt into four groups per shuffle partition,
-so the number of partitions has to grow with the input:
+its nodes at two depths.  They are dealt into groups whose number follows from the
+size of the texts, and a task compares one group after the other, so its memory
+does not depend on the input or on the number of shuffle partitions:
 
 * Depth 5: each 13-word stretch is filed under one of its five-word prefixes,
   chosen by content, so equal stretches choose alike.  Nodes of one document
@@ -34,6 +35,10 @@ DEPTH = 13
 PREFIX = 5
 # Words gathered before their nodes are settled and sent on.
 CHUNK_WORDS = 3_000_000
+# Bytes of text whose nodes make up one group.
+GROUP_BYTES = 1 << 25
+# Small groups are compared together until they reach this many bytes.
+TOGETHER_BYTES = 1 << 26
 
 
 def _ids(part: pa.RecordBatch, column: str) -> np.ndarray:
@@ -71,12 +76,31 @@ def _pack(nodes: np.ndarray, columns: dict[str, np.ndarray], parts: int) -> pa.R
     return pa.record_batch(packed)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], kinds: dict[str, type]) -> dict[str, np.ndarray]:
+def _by_group(packed: DataFrame) -> DataFrame:
+    """Bring each group of packed rows together, one group after the other."""
+    return packed.repartition("part").sortWithinPartitions("part")
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], kinds: dict[str, type], together: int = TOGETHER_BYTES) -> Iterator[dict[str, np.ndarray]]:
+    """The values of whole groups, which come sorted by ``part``; small groups are joined up to ``together`` bytes."""
     found: dict[str, list[bytes]] = {name: [] for name in kinds}
+    size, last = 0, None
+
+    def joined() -> dict[str, np.ndarray]:
+        return {name: np.frombuffer(b"".join(values), dtype=kinds[name]) for name, values in found.items()}
+
     for batch in batches:
-        for name, values in found.items():
-            values.extend(batch.column(batch.schema.get_field_index(name)).to_pylist())
-    return {name: np.frombuffer(b"".join(values), dtype=kinds[name]) for name, values in found.items()}
+        columns = [batch.column(batch.schema.get_field_index(name)).to_pylist() for name in ["part", *kinds]]
+        for part, *values in zip(*columns):
+            if part != last and size >= together:
+                yield joined()
+                found, size = {name: [] for name in kinds}, 0
+            last = part
+            for held, value in zip(found.values(), values):
+                held.append(value)
+                size += len(value)
+    if last is not None:
+        yield joined()
 
 
 def _to_rows(key: np.ndarray, doc: np.ndarray, found: np.ndarray, parts: int) -> pa.RecordBatch:
@@ -88,18 +112,18 @@ def _gather(packed: DataFrame, kind: type, join) -> DataFrame:
     """``key``, ``doc`` and ``found``, the bytes of ``join`` of all findings of that row, in order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _unpack(batches, {"key": np.int64, "doc": np.int64, "found": kind})
-        order = np.lexsort((rows["found"], rows["doc"], rows["key"]))
-        key, doc, found = rows["key"][order], rows["doc"][order], rows["found"][order]
-        first = np.union1d(_runs(key)[0], _runs(doc)[0])
-        bounds = [*first.tolist(), len(doc)]
-        for i in range(0, len(first), 20_000):
-            cuts = bounds[i : i + 20_001]
-            values = [join(found[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-            at = first[i : i + 20_000]
-            yield pa.record_batch({"key": pa.array(key[at]), "doc": pa.array(doc[at]), "found": pa.array(values, pa.binary())})
+        for rows in _unpack(batches, {"key": np.int64, "doc": np.int64, "found": kind}):
+            order = np.lexsort((rows["found"], rows["doc"], rows["key"]))
+            key, doc, found = rows["key"][order], rows["doc"][order], rows["found"][order]
+            first = np.union1d(_runs(key)[0], _runs(doc)[0])
+            bounds = [*first.tolist(), len(doc)]
+            for i in range(0, len(first), 20_000):
+                cuts = bounds[i : i + 20_001]
+                values = [join(found[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+                at = first[i : i + 20_000]
+                yield pa.record_batch({"key": pa.array(key[at]), "doc": pa.array(doc[at]), "found": pa.array(values, pa.binary())})
 
-    return packed.repartition("part").mapInArrow(run, "key long, doc long, found binary")
+    return _by_group(packed).mapInArrow(run, "key long, doc long, found binary")
 
 
 def covered(starts: np.ndarray) -> np.ndarray:
@@ -130,13 +154,14 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(first), np.cumsum(first) - 1
 
 
-def _parts(docs: DataFrame) -> int:
-    return 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def count_groups(docs: DataFrame) -> int:
+    """How many groups the nodes of these texts are dealt into: enough for their size and for all tasks."""
+    size = docs.agg(F.sum(F.octet_length("row.text"))).first()[0] or 0
+    return max(size // GROUP_BYTES + 1, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def shared_prefixes(docs: DataFrame) -> DataFrame:
-    """``key`` and ``found``, the prefix nodes that the row shares with another one."""
-    parts = _parts(docs)
+def shared_prefixes(docs: DataFrame, parts: int) -> DataFrame:
+    """``key`` and ``found``, the prefix nodes that the row shares with another one; ``parts`` groups are compared."""
 
     def settle(ids: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
         """Nodes of several documents here are known to be shared; others are sent to be compared."""
@@ -174,20 +199,20 @@ def shared_prefixes(docs: DataFrame) -> DataFrame:
             yield settle(ids, nodes)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _unpack(batches, {"node": np.uint64, "doc": np.int64, "state": np.int8})
-        node, doc, state = rows["node"], rows["doc"], rows["state"]
-        known = state == 1
-        yield _to_rows(doc[known], np.zeros_like(doc[known]), node[known], parts)
-        node, doc, state = node[~known], doc[~known], state[~known]
-        order = np.argsort(node, kind="stable")
-        node, doc, state = node[order], doc[order], state[order]
-        starts, run = _runs(node)
-        if len(node):
-            shared = (np.bincount(run, minlength=len(starts))[run] > 1) & (state == 0)
-            yield _to_rows(doc[shared], np.zeros_like(doc[shared]), node[shared], parts)
+        for rows in _unpack(batches, {"node": np.uint64, "doc": np.int64, "state": np.int8}):
+            node, doc, state = rows["node"], rows["doc"], rows["state"]
+            known = state == 1
+            yield _to_rows(doc[known], np.zeros_like(doc[known]), node[known], parts)
+            node, doc, state = node[~known], doc[~known], state[~known]
+            order = np.argsort(node, kind="stable")
+            node, doc, state = node[order], doc[order], state[order]
+            starts, run = _runs(node)
+            if len(node):
+                shared = (np.bincount(run, minlength=len(starts))[run] > 1) & (state == 0)
+                yield _to_rows(doc[shared], np.zeros_like(doc[shared]), node[shared], parts)
 
     filed = docs.select("key", "row.text").mapInArrow(file, "part int, node binary, doc binary, state binary")
-    found = filed.repartition("part").mapInArrow(compare, "part int, key binary, doc binary, found binary")
+    found = _by_group(filed).mapInArrow(compare, "part int, key binary, doc binary, found binary")
     return _gather(found, np.uint64, lambda nodes: nodes).drop("doc")
 
 
@@ -196,7 +221,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     ``docs`` has the columns of ``keyed``.
     """
-    parts = _parts(docs)
+    parts = count_groups(docs)
     kinds = {"nodes": np.uint64, "more": np.uint32, "doc": np.int64, "key": np.int64, "start": np.int32}
 
     def first_documents(node, more, doc):
@@ -240,17 +265,17 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             yield settle(items)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _unpack(batches, kinds)
-        settled = rows["start"] < 0
-        yield _to_rows(rows["key"][settled], rows["doc"][settled], -1 - rows["start"][settled], parts)
-        node, more, doc, key, start = (rows[name][~settled] for name in kinds)
-        later = first_documents(node, more, doc)
-        yield _to_rows(key[later], doc[later], start[later], parts)
+        for rows in _unpack(batches, kinds):
+            settled = rows["start"] < 0
+            yield _to_rows(rows["key"][settled], rows["doc"][settled], -1 - rows["start"][settled], parts)
+            node, more, doc, key, start = (rows[name][~settled] for name in kinds)
+            later = first_documents(node, more, doc)
+            yield _to_rows(key[later], doc[later], start[later], parts)
 
     # All columns go along: the shuffle of the texts is then the one that removal uses again.
-    known = docs.join(shared_prefixes(docs), "key")
+    known = docs.join(shared_prefixes(docs, parts), "key")
     extended = known.mapInArrow(extend, "part int, nodes binary, more binary, doc binary, key binary, start binary")
-    found = extended.repartition("part").mapInArrow(compare, "part int, key binary, doc binary, found binary")
+    found = _by_group(extended).mapInArrow(compare, "part int, key binary, doc binary, found binary")
     return _gather(found, np.int32, covered)
 
 

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -84,6 +85,27 @@ def test_repeated_passages_match_brute_force(spark):
         assert r.kept_text == " ".join(w for k, w in enumerate(own) if k not in gone)
 
 
+def test_repeated_passages_in_many_small_groups(spark, monkeypatch):
+    docs = spark.createDataFrame(_documents(), "doc_id long, text string")
+    expected = sorted(map(tuple, repeated_passages.remove_repeats(docs).collect()), key=str)
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 100)
+    assert repeated_passages.count_groups(repeated_passages.keyed(docs)) > 100
+    assert sorted(map(tuple, repeated_passages.remove_repeats(docs).collect()), key=str) == expected
+
+
+def test_groups_are_read_whole_and_apart():
+    def batch(*rows):
+        values = [np.array(x, dtype=np.int64).tobytes() for _, x in rows]
+        return pa.record_batch({"part": pa.array([p for p, _ in rows], pa.int32()), "doc": pa.array(values, pa.binary())})
+
+    batches = [batch((1, [1, 2]), (2, [3])), batch((2, [4, 5]), (7, []), (8, [6]))]
+    read = lambda together: [x["doc"].tolist() for x in repeated_passages._unpack(iter(batches), {"doc": np.int64}, together)]
+    assert read(1) == [[1, 2], [3, 4, 5], [6]]
+    assert read(24) == [[1, 2, 3, 4, 5], [6]]
+    assert read(1 << 20) == [[1, 2, 3, 4, 5, 6]]
+    assert list(repeated_passages._unpack(iter([]), {"doc": np.int64})) == []
+
+
 def test_repeated_passages_of_rows_without_or_with_equal_ids(spark):
     """Every row loses only its own words, whatever its columns are called."""
     rng = random.Random(2)
