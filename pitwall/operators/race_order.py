@@ -23,6 +23,11 @@ LARGEST_GAP = 10.0
 INPUTS = ["grid_place", "gap", "driver_recent", "driver_last", "team_recent"]
 
 
+def coming_races(results: DataFrame, qualifying: DataFrame) -> DataFrame:
+    """Races with qualifying but no results."""
+    return qualifying.select(*RACE_KEY).distinct().join(results.select(*RACE_KEY).distinct(), RACE_KEY, "left_anti")
+
+
 def race_entries(qualifying: DataFrame) -> DataFrame:
     """One row per race and driver in qualifying, with the best position and gap to pole and a team."""
     rows = qualifying.select(*RESULT_KEY, "constructor_id", "position").groupBy(*RESULT_KEY).agg(

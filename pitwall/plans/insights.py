@@ -1,4 +1,4 @@
-"""Jobs that join several sources: news mentions, driver profiles, the standings check and race previews.
+"""Jobs that join several sources: news mentions, driver profiles, the standings check, race previews and title odds.
 
 Like ``jobs``, each takes a SparkSession and the folder of racing tables.
 """
@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.operators import mentions, profiles, race_order, standings_check
+from pitwall.operators import championship, mentions, profiles, race_order, standings_check
+from pitwall.operators import race_preview as preview
 from pitwall.plans.jobs import current_typed_results
 from pitwall.plans.prepare import complete_results
 from pitwall.sources import feed
@@ -36,3 +37,19 @@ def reconcile_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_race_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected finishing order of every race that has qualifying but no results yet."""
     return race_order.predict_race_order(current_typed_results(spark, data_dir), read_table(spark, data_dir, "qualifying_results"))
+
+
+def race_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is known about each driver before every race that has qualifying but no results yet."""
+    results = current_typed_results(spark, data_dir, written=True)
+    return preview.race_preview(results, read_table(spark, data_dir, "qualifying_results"), driver_news_mentions(spark, data_dir))
+
+
+def championship_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's chance of the title in seasons that still have races to come."""
+    return championship.championship_odds(current_typed_results(spark, data_dir, written=True), read_table(spark, data_dir, "qualifying_results"))
+
+
+def driver_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each driver and each team contributes to points."""
+    return championship.driver_team_effects(current_typed_results(spark, data_dir))

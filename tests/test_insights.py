@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import numpy as np
 import pytest
 
-from pitwall.operators import profiles, race_order, standings_check
+from pitwall.operators import championship, profiles, race_order, race_preview, standings_check
 from pitwall.plans import insights, jobs
 from pitwall.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck_for
@@ -15,6 +16,7 @@ from tests.conftest import assert_same_rows, duck_for
 
 @pytest.mark.parametrize("job, sql", [
     (insights.reconcile_standings, standings_check.RECONCILE_STANDINGS_SQL), (insights.driver_profiles, profiles.DRIVER_PROFILES_SQL),
+    (insights.race_preview, race_preview.RACE_PREVIEW_SQL),
 ])
 def test_jobs_match_sql(spark, data_root, job, sql):
     path = os.path.join(data_root, "sf0.001")
@@ -65,3 +67,43 @@ def test_order_without_history(spark):
     results = spark.createDataFrame([], f"{names}, position double, points double")
     found = {r.driver_id: (r.predicted_order, r.predicted_position) for r in race_order.predict_race_order(results, qualifying).collect()}
     assert found == {"b": (1, 1.0), "a": (2, 2.0), "c": (3, 2.0)}
+
+
+def test_title_shares_match_all_ways_a_season_can_end():
+    scores = np.array([[10.0, 6.0, 0.0, 0.0], [0.0, 10.0, 6.0, 0.0], [6.0, 0.0, 10.0, 0.0]])
+    wins = np.zeros(4)
+    for drawn in itertools.product(range(3), repeat=2):
+        wins[np.argmax(scores.sum(axis=0) + scores[list(drawn)].sum(axis=0))] += 1
+    found = championship.title_shares(scores, 2, seed=1)
+    assert np.abs(found - wins / 9).max() < 0.02 and found[3] == 0
+
+
+def test_championship_odds(spark):
+    """Two seasons made up for the test; only the first has a race to come, listed twice."""
+    results = spark.createDataFrame([
+        ("s", 2024, 1, "a", 10.0), ("s", 2024, 1, "b", 5.0), ("s", 2024, 2, "b", 5.0), ("s", 2024, 2, "c", 0.0), ("s", 2023, 1, "a", 10.0),
+    ], "series string, season int, round int, driver_id string, points double")
+    qualifying = spark.createDataFrame([("s", 2024, 3), ("s", 2024, 3), ("s", 2024, 2), ("s", 2025, 1)], "series string, season int, round int")
+    found = {r.driver_id: tuple(r) for r in championship.championship_odds(results, qualifying).collect()}
+    assert {k: v[:5] for k, v in found.items()} == {
+        "a": ("s", 2024, "a", 10.0, 1), "b": ("s", 2024, "b", 10.0, 1), "c": ("s", 2024, "c", 0.0, 1),
+    }
+    assert abs(found["a"][5] - 0.5) < 0.02 and found["c"][5] == 0 and sum(v[5] for v in found.values()) == pytest.approx(1)
+
+
+def test_effects_solve_the_normal_equations(spark, data_root):
+    path = os.path.join(data_root, "sf0.001")
+    rows = jobs.current_typed_results(spark, path).select("driver_id", "constructor_id", "points").collect()
+    ids = sorted({("driver", r[0]) for r in rows} | {("team", r[1]) for r in rows})
+    place = {x: i + 1 for i, x in enumerate(ids)}
+    inputs = np.zeros((len(rows), len(ids) + 1))
+    inputs[:, 0] = 1
+    for i, r in enumerate(rows):
+        inputs[i, [place["driver", r[0]], place["team", r[1]]]] = 1
+    held_back = np.diag([0.0] + [10.0] * len(ids))
+    exact = np.linalg.solve(inputs.T @ inputs + held_back, inputs.T @ np.array([r.points for r in rows]))
+    found = {(r.kind, r.id): r for r in insights.driver_team_effects(spark, path).collect()}
+    assert sorted(found) == ids
+    for x, r in found.items():
+        assert r.races == inputs[:, place[x]].sum()
+        assert (r.effect, r.expected_points) == pytest.approx((exact[place[x]], exact[0] + exact[place[x]]), abs=1e-6)
