@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from pitwall.operators import retrieval
@@ -34,6 +35,19 @@ def test_query_blocks_give_the_same_hits(spark):
     assert sorted(map(tuple, one)) == sorted(map(tuple, blocks))
 
 
+def test_wide_vectors_travel_by_their_filled_components(spark):
+    # Made-up vectors: three words each of a vocabulary of 5000.
+    vectors = [(i, [float(p in (i, 2 * i + 1, 7)) for p in range(5000)]) for i in range(40)]
+    queries = spark.createDataFrame(vectors, "request_id bigint, embedding array<float>")
+    sent = retrieval._unit_components(queries, "request_id").collect()
+    assert len(sent) == 40 and all(r["width"] == 5000 and len(r["places"]) <= 3 for r in sent)
+    corpus = spark.createDataFrame([(f"d{i:02d}", v) for i, v in vectors], "id string, embedding array<float>")
+    unit = np.array([v for _, v in vectors]) / np.linalg.norm([v for _, v in vectors], axis=1)[:, None]
+    scores = np.round(unit @ unit.T, 12)
+    expected = {(q, k + 1, f"d{d:02d}", scores[q, d]) for q in range(40) for k, d in enumerate(np.lexsort((np.arange(40), -scores[q]))[:5])}
+    assert {tuple(r) for r in retrieval.retrieve(queries, corpus, block_rows=15).collect()} == expected
+
+
 def test_unit_vectors(spark):
     df = spark.createDataFrame([("a", [3.0, 4.0]), ("z", [0.0, 0.0]), ("n", None), ("e", [])],
                                "id string, embedding array<float>")
