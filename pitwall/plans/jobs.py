@@ -40,14 +40,15 @@ def landed_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_typed_results(
-    spark: SparkSession, data_dir: str, keep_ingested_at: bool = False, written: bool = False
+    spark: SparkSession, data_dir: str, keep_ingested_at: bool = False, written: bool = False, by_date: bool = False
 ) -> DataFrame:
     """The current results, typed: the input of every feature and report job.
 
     With ``written=True`` they are written once and read back, for jobs that
-    read them more than once.
+    read them more than once.  With ``by_date`` their keys and dates are the same in
+    every reading, as ``time_split`` needs.
     """
-    current = cleaning.current_results(landed_results(spark, data_dir))
+    current = cleaning.current_results(landed_results(spark, data_dir), by_date=by_date)
     typed = cleaning.coerce_results(current, keep_ingested_at=keep_ingested_at)
     return storage.materialize(typed, "current_typed") if written else typed
 
@@ -405,7 +406,7 @@ def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels depend on dates and keys alone, so no feature is built for them."""
-    return splits.time_split(current_typed_results(spark, data_dir).select(*RESULT_KEY, "date")).select(*RESULT_KEY, "split")
+    return splits.time_split(current_typed_results(spark, data_dir, by_date=True).select(*RESULT_KEY, "date")).select(*RESULT_KEY, "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,7 +414,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = prepare.feature_splits(current_typed_results(spark, data_dir))
+    labelled = prepare.feature_splits(current_typed_results(spark, data_dir, by_date=True))
     return prepare.write_feature_splits(spark, labelled, new_folder(spark, "feature_splits"))
 
 
@@ -718,7 +719,7 @@ def explain_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table for training: nothing in it looks ahead or past the training rows."""
-    return feature_plan.build_point_in_time_features(current_typed_results(spark, data_dir))
+    return feature_plan.build_point_in_time_features(current_typed_results(spark, data_dir, by_date=True))
 
 
 def fastest_lap_report(spark: SparkSession, data_dir: str) -> DataFrame:
