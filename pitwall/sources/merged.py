@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.storage import list_folders, path_exists, remove_folder
+from pitwall.storage import list_folders, partitions_by_size, path_exists, remove_folder
 
 _COMMIT = re.compile(r"^commit-(\d+)$")
 
@@ -30,13 +30,16 @@ class MergedTable:
 
     ``part`` places a row by its key, with one whole number or NULL for all
     rows of a key.  Rows that arrive together should share few parts, as results
-    of one season do; the list of parts is read by the driver.
+    of one season do; the list of parts is read by the driver.  ``news``, if given,
+    takes a batch and the stored rows of its parts and leaves out rows that would change
+    nothing.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, part: Column, reduce: Callable[[DataFrame], DataFrame]
+        self, spark: SparkSession, path: str, schema: T.StructType, part: Column, reduce: Callable[[DataFrame], DataFrame],
+        news: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ):
-        self.spark, self.path, self.schema, self.reduce = spark, path, schema, reduce
+        self.spark, self.path, self.schema, self.reduce, self.news = spark, path, schema, reduce, news
         self.part = F.coalesce(part.cast("bigint"), F.lit(-1))
         self.written: set[int] = set()  # versions of this run, which it may remove
 
@@ -63,12 +66,18 @@ class MergedTable:
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge the rows of ``batch``, and return the parts that they touched as they are now.
 
-        The keys are read once before the rows, to find the parts.
+        The keys are read once before the rows, to find the parts.  Parts without
+        ``news`` keep their files.
         """
         rows = self._typed(batch)
         touched, holders = self._parts_of(rows), self.holders()
-        known = [p for p in touched if p in holders]
-        return self._commit(self.reduce(rows.unionByName(self.read(known, holders)) if known else rows), touched, holders)
+        changed, known = touched, [p for p in touched if p in holders]
+        if known and self.news:
+            rows = self.news(rows, self.read(known, holders))
+            changed = self._parts_of(rows)
+            known = [p for p in changed if p in holders]
+        self._commit(self.reduce(rows.unionByName(self.read(known, holders)) if known else rows), changed, holders)
+        return self.read(touched)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of all rows of their parts."""
@@ -90,7 +99,8 @@ class MergedTable:
             return self.read([], holders)
         version = max(self.versions(), default=0) + 1
         target = f"{self.path}/version-{version:08d}"
-        rows.select(*self.schema.names, self.part.alias("part")).write.mode("overwrite").partitionBy("part").parquet(target)
+        with partitions_by_size(rows):
+            rows.select(*self.schema.names, self.part.alias("part")).write.mode("overwrite").partitionBy("part").parquet(target)
         self.written.add(version)
         now = holders | dict.fromkeys(parts, version)
         record = self.spark.createDataFrame(list(now.items()), "part bigint, version bigint")

@@ -80,3 +80,14 @@ def test_a_stopped_merge_is_not_seen(spark):
     spark.createDataFrame([_row(1, "a", "9", T)], LANDED_RESULTS).write.parquet(f"{path}/version-00000002/part=2024")
     later = store.merge_current_results(spark, spark.createDataFrame([_row(2, "a", "3", T)], LANDED_RESULTS), path)
     assert sorted((r["round"], r.points) for r in later.collect()) == [(1, "1"), (2, "3")]
+
+
+def test_results_merged_again_are_not_written_again(spark):
+    path = new_folder(spark, "test_current")
+    rows = spark.createDataFrame([_row(1, "a", "1", T), _row(1, None, "2", T)], LANDED_RESULTS)
+    store.merge_current_results(spark, rows, path)
+    table = store.current_results_table(spark, path)
+    assert sorted(r.points for r in table.merge(rows).collect()) == ["1", "2"]
+    assert table.holders() == {2024: 1}
+    table.merge(spark.createDataFrame([_row(1, None, "3", T + dt.timedelta(days=1))], LANDED_RESULTS))
+    assert sorted(r.points for r in table.read().collect()) == ["1", "3"]
