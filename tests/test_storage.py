@@ -16,3 +16,12 @@ def test_shuffles_get_partitions_by_the_size_of_the_input(spark, monkeypatch):
     with storage.partitions_by_size(stored.groupBy("word").count()):
         assert int(spark.conf.get(storage.PARTITIONS)) >= 4 * usual
     assert int(spark.conf.get(storage.PARTITIONS)) == usual
+
+
+def test_small_partitions_are_joined_only_up_to_a_fixed_size(spark):
+    usual = spark.conf.get(storage.JOINED)
+    stored = storage.materialize(spark.range(10), "numbers")
+    with storage.partitions_by_size(stored):
+        assert int(spark.conf.get(storage.JOINED)) == storage.JOINED_BYTES
+    assert spark.conf.get(storage.JOINED) == usual
+    assert [storage._size(s) for s in ("67108864b", "64MB", "16k", "7")] == [64 << 20, 64 << 20, 16 << 10, 7]
