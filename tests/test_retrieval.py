@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pitwall.operators import retrieval
@@ -89,3 +90,21 @@ def test_text_evidence_for_every_eligible_driver(spark, sf001):
         scores = [s["relevance_score"] for s in r["sources"]]
         assert r["query_text"] == title and 0 < len(scores) == r["num_documents_retrieved"] <= 5
         assert scores == sorted(scores, reverse=True) and scores[-1] >= 0.3
+
+
+def test_documents_below_the_best_found_are_not_scored_again(monkeypatch):
+    # Made-up vectors: the first four documents are nearer to the query than all later ones.
+    def table(key, ids, angles):
+        return pa.table({
+            key: ids, "width": pa.array([2] * len(ids), pa.int32()), "places": pa.array([[0, 1]] * len(ids), pa.list_(pa.int32())),
+            "weights": [[math.cos(a), math.sin(a)] for a in angles],
+        })
+
+    scored = []
+    einsum = np.einsum
+    monkeypatch.setattr(retrieval, "HELD_COMPONENTS", 8)
+    monkeypatch.setattr(np, "einsum", lambda how, a, b: scored.append(len(a)) or einsum(how, a, b))
+    docs = table("id", [f"d{i:02d}" for i in range(40)], [0.1 + i / 100 for i in range(40)])
+    hits = retrieval._tile_scorer(top_k=2, min_score=0.3)(table("request_id", [1], [0.0]), docs)
+    assert hits.column("doc_id").to_pylist() == ["d00", "d01"]
+    assert sum(scored) == 4
