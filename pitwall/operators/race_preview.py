@@ -12,6 +12,8 @@ from pitwall.operators.timing import GAP_TO_POLE_SQL
 from pitwall.operators.windows import history
 from pitwall.schemas import HISTORY_ORDER, RACE_KEY, RESULT_KEY
 
+# Columns of the results that a preview is made from.
+RESULT_COLUMNS = [*RESULT_KEY, "race_name", "points", "position"]
 RECENT = 5
 HEADLINES = 3
 

@@ -13,6 +13,7 @@ from pitwall.plans.jobs import current_typed_results
 from pitwall.plans.prepare import complete_results
 from pitwall.sources import feed
 from pitwall.sources.tables import read_table
+from pitwall.storage import materialize
 
 
 def driver_news_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,9 @@ def predict_race_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is known about each driver before every race that has qualifying but no results yet."""
-    results = current_typed_results(spark, data_dir, written=True)
-    return preview.race_preview(results, read_table(spark, data_dir, "qualifying_results"), driver_news_mentions(spark, data_dir))
+    results = materialize(current_typed_results(spark, data_dir).select(*preview.RESULT_COLUMNS), "current_typed")
+    found = preview.race_preview(results, read_table(spark, data_dir, "qualifying_results"), driver_news_mentions(spark, data_dir))
+    return materialize(found, "race_preview")
 
 
 def championship_odds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,3 +107,10 @@ def test_effects_solve_the_normal_equations(spark, data_root):
     for x, r in found.items():
         assert r.races == inputs[:, place[x]].sum()
         assert (r.effect, r.expected_points) == pytest.approx((exact[place[x]], exact[0] + exact[place[x]]), abs=1e-6)
+
+
+def test_a_preview_writes_only_the_result_columns_it_uses(spark, sf001, monkeypatch):
+    written = {}
+    monkeypatch.setattr(insights, "materialize", lambda df, name: written.setdefault(name, df))
+    insights.race_preview(spark, sf001)
+    assert written["current_typed"].columns == ["series", "season", "round", "driver_id", "race_name", "points", "position"]
