@@ -21,14 +21,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.byte_pairs import REMEMBERED, Numbering, gather_runs
-from pitwall.llm.textblock import slices
+from pitwall.llm.byte_pairs import Numbering, gather_runs
+from pitwall.llm.textblock import BLOCK_BYTES, slices
 from pitwall.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-# Text tokenised and packed together.
+# Text packed together; it is tokenised in blocks of BLOCK_BYTES, and only its ids are held.
 GROUP_BYTES = 1 << 24
+# Distinct chunks of text whose ids are remembered; a chunk takes about 400 bytes.
+REMEMBERED = 250_000
+# Pieces handed on at a time.
+PIECES = 1 << 9
 
 _MARK = "\x01"
 _FINAL = frozenset(",.;:!?")
@@ -161,6 +165,18 @@ class WordTokenizer:
         total = np.concatenate([[0], np.cumsum(lengths)])
         return ids, np.diff(total[2 * np.concatenate([[0], np.cumsum([len(u) for u in used])])])
 
+    def encode_closed(self, texts: pa.Array, sizes: np.ndarray, end_id: int, block_bytes: int = BLOCK_BYTES) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode``, with ``end_id`` after each text and NULL as an empty one.
+
+        ``sizes`` are the bytes of the texts.  A block of them at a time is unpacked into words.
+        """
+        found = []
+        for first, last in slices(sizes, block_bytes):
+            ids, counts = self.encode([t or "" for t in texts.slice(first, last - first).to_pylist()])
+            found.append((np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1))
+        ids, counts = zip(*found)
+        return np.concatenate(ids), np.concatenate(counts)
+
     def _learn(self, chunks: list[str]) -> None:
         words, known = self.words, len(self.words)
         first, second = [], []
@@ -234,20 +250,20 @@ def pack_documents(
             texts = batch.column(1)
             sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
             for first, last in slices(sizes, group_bytes):
-                ids, counts = tokenizer.encode([t or "" for t in texts.slice(first, last - first).to_pylist()])
-                ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
-                counts = counts + 1
+                ids, counts = tokenizer.encode_closed(texts.slice(first, last - first), sizes[first:last], end_id)
                 pieces = pack(counts, capacity)
                 starts = (np.cumsum(counts) - counts)[pieces["doc"]] + pieces["start"]
-                values = [ids[s : s + n].tobytes() for s, n in zip(starts.tolist(), pieces["length"].tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(first + pieces["doc"])), pa.array(pieces["start"]), pa.array(pieces["length"]),
-                        pa.array(values, pa.binary()), pa.array(counts[pieces["doc"]]),
-                        pa.array(sequence + pieces["sequence"]), pa.array(pieces["offset"]),
-                    ],
-                    ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
-                )
+                for at in range(0, len(starts), PIECES):
+                    part = {name: values[at : at + PIECES] for name, values in pieces.items()}
+                    values = [ids[s : s + n].tobytes() for s, n in zip(starts[at : at + PIECES].tolist(), part["length"].tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(0).take(pa.array(first + part["doc"])), pa.array(part["start"]), pa.array(part["length"]),
+                            pa.array(values, pa.binary()), pa.array(counts[part["doc"]]),
+                            pa.array(sequence + part["sequence"]), pa.array(part["offset"]),
+                        ],
+                        ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
+                    )
                 sequence += int(pieces["sequence"].max()) + 1
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

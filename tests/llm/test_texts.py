@@ -114,6 +114,19 @@ def test_packing_places_every_id_once(docs, name, by_word):
         assert at <= 64
 
 
+def test_packing_unpacks_a_block_of_texts_at_a_time(monkeypatch):
+    tokenizer = packing.WordTokenizer(open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read())
+    texts = [f"word{i} and {i} more" if i % 7 else None for i in range(400)]
+    ids, counts = tokenizer.encode([t or "" for t in texts])
+    sizes, blocks, encode = np.array([len(t or "") for t in texts]), [], tokenizer.encode
+    monkeypatch.setattr(packing, "REMEMBERED", 100)
+    monkeypatch.setattr(tokenizer, "encode", lambda block: blocks.append((sum(map(len, block)), len(tokenizer.codes))) or encode(block))
+    closed, closed_counts = tokenizer.encode_closed(pa.array(texts), sizes, 1, block_bytes=500)
+    assert closed.tolist() == np.insert(ids, np.cumsum(counts), 1).tolist() and (closed_counts == counts + 1).all()
+    assert len(blocks) > 10 and max(size for size, _ in blocks) <= 500
+    assert max(known for _, known in blocks[1:]) < 250  # words of earlier blocks are forgotten
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_packing_uses_the_fewest_sequences(seed):
     lengths = np.random.default_rng(seed).integers(0, 300, 200)
