@@ -7,7 +7,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from pitwall.storage import materialize
 DRAWS = 20_000
 # Totals (draws x drivers) held at once.
 TOTALS = 1 << 22
+# Up to this many teams their effects are solved at once, from a square of sums; more are fitted in steps.
+DIRECT = 512
 
 
 def title_shares(scores: np.ndarray, coming: int, seed: int, draws: int = DRAWS) -> np.ndarray:
@@ -68,25 +71,45 @@ def driver_team_effects(results: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Split points into a base, a driver's effect and a team's effect, fitted together by ridge regression.
 
     Squared errors over all results plus ``penalty`` times the squared effects are
-    minimal; the base is free.  The penalty enters as one more observation per driver
-    and team: an effect alone, of 0 points, with the weight ``penalty``.  Results are
-    summed per driver and team first, which leaves the solution unchanged.
+    minimal; the base is free.  For given team effects a driver's best effect is the sum
+    of their errors over ``races + penalty``.  Put in, it takes a share of the driver's mean
+    from each of their rows, so only the base and the teams are fitted, with the same
+    solution.  The penalty of a team enters as one more observation: its effect alone, of 0
+    points.  Results are summed per driver and team first.
     """
     pairs = materialize(
         results.groupBy("driver_id", "constructor_id").agg(F.count(F.lit(1)).alias("races"), F.avg("points").alias("points")), "pairs"
     )
-    who = [F.struct(F.lit(kind).alias("kind"), F.col(c).alias("id")) for kind, c in (("driver", "driver_id"), ("team", "constructor_id"))]
-    ids = pairs.select(F.explode(F.array(*who)).alias("who"), "races").groupBy("who.kind", "who.id").agg(F.sum("races").alias("races"))
-    term = F.concat_ws(":", "kind", "id")
-    observed = pairs.select(
-        F.array(F.lit("base"), F.concat(F.lit("driver:"), "driver_id"), F.concat(F.lit("team:"), "constructor_id")).alias("terms"),
-        F.col("races").cast("double").alias("weight"), "points",
+    numbers = StringIndexer(inputCol="constructor_id", outputCol="number", handleInvalid="keep").fit(pairs)
+    base = len(numbers.labels) + 1  # its place among the inputs, after all teams and NULL
+    team = F.struct(F.col("number").cast("int").alias("number"), "races", "points")
+    drivers = numbers.transform(pairs).groupBy("driver_id").agg(
+        F.sum("races").alias("races"), (F.sum(F.col("races") * F.col("points")) / F.sum("races")).alias("points"),
+        F.sort_array(F.collect_list(team)).alias("teams"),
     )
-    held_back = ids.select(F.array(term).alias("terms"), F.lit(float(penalty)).alias("weight"), F.lit(0.0).alias("points"))
-    rows = observed.union(held_back)
-    terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=(1 << 31) - 1).fit(rows)
-    fit = LinearRegression(labelCol="points", weightCol="weight", fitIntercept=False, tol=1e-10, maxIter=1000, predictionCol="effect")
-    model = fit.fit(terms.transform(rows))
-    base = float(model.coefficients[terms.vocabulary.index("base")])
-    effects = model.transform(terms.transform(ids.withColumn("terms", F.array(term))))
-    return effects.select("kind", "id", "races", "effect", (F.col("effect") + base).alias("expected_points"))
+    teams = numbers.transform(pairs.groupBy("constructor_id").agg(F.sum("races").alias("races")))
+    inputs = F.udf(lambda places, values: Vectors.sparse(base + 1, places, values), VectorUDT())
+    places = F.concat(F.col("teams.number"), F.array(F.lit(base)))
+    shares = F.transform("teams", lambda t: t["races"] / F.col("races"))
+    alone = inputs(F.array(F.col("number").cast("int")), F.array(F.lit(1.0))).alias("features")
+
+    kept = F.sqrt(penalty / (F.col("races") + penalty))  # of the driver's mean
+    rows = drivers.select("*", kept.alias("kept"), F.explode("teams").alias("own"))
+    own = F.transform("teams", lambda t: (t["number"] == F.col("own.number")).cast("double") - (1 - F.col("kept")) * t["races"] / F.col("races"))
+    observed = rows.select(
+        inputs(places, F.concat(own, F.array("kept"))).alias("features"), F.col("own.races").cast("double").alias("weight"),
+        (F.col("own.points") - (1 - F.col("kept")) * F.col("points")).alias("points"),
+    )
+    held_back = teams.select(alone, F.lit(float(penalty)).alias("weight"), F.lit(0.0).alias("points"))
+    fit = LinearRegression(
+        labelCol="points", weightCol="weight", fitIntercept=False, tol=1e-10, maxIter=1000, predictionCol="fitted",
+        solver="normal" if base < DIRECT else "l-bfgs",
+    )
+    model = fit.fit(materialize(observed.union(held_back), "observed"))
+    free = float(model.coefficients[base])
+    of_drivers = model.transform(drivers.select("driver_id", "races", "points", inputs(places, F.concat(shares, F.array(F.lit(1.0)))).alias("features")))
+    error = F.col("races") * (F.col("points") - F.col("fitted")) / (F.col("races") + penalty)
+    effects = of_drivers.select(F.lit("driver").alias("kind"), F.col("driver_id").alias("id"), "races", error.alias("effect")).union(
+        model.transform(teams.select("constructor_id", "races", alone)).select(F.lit("team"), "constructor_id", "races", "fitted")
+    )
+    return effects.select("*", (F.col("effect") + free).alias("expected_points"))

@@ -91,6 +91,19 @@ def test_championship_odds(spark):
     assert abs(found["a"][5] - 0.5) < 0.02 and found["c"][5] == 0 and sum(v[5] for v in found.values()) == pytest.approx(1)
 
 
+def test_only_team_effects_are_fitted_by_the_regression(spark, monkeypatch):
+    rows = [(f"d{i}", f"t{i % 3}", float(i % 5)) for i in range(40)]
+    sizes, fit = [], championship.LinearRegression.fit
+    monkeypatch.setattr(championship.LinearRegression, "fit", lambda self, df: sizes.append(df.first()["features"].size) or fit(self, df))
+    found = {}
+    for direct in (0, 512):  # in steps, and at once
+        monkeypatch.setattr(championship, "DIRECT", direct)
+        effects = championship.driver_team_effects(spark.createDataFrame(rows, "driver_id string, constructor_id string, points double"))
+        found[direct] = [v for r in effects.orderBy("kind", "id").collect() for v in (r.effect, r.expected_points)]
+    assert max(sizes) <= 5 and len(found[0]) == 2 * 43
+    assert found[0] == pytest.approx(found[512], abs=1e-3)
+
+
 def test_effects_solve_the_normal_equations(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
     rows = jobs.current_typed_results(spark, path).select("driver_id", "constructor_id", "points").collect()
