@@ -21,6 +21,9 @@ PARTITIONS = "spark.sql.shuffle.partitions"
 # Shuffled bytes up to which Spark joins small partitions again.
 JOINED_BYTES = 4 << 20
 JOINED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# Stored bytes that one task scans; it may sort them all before the first shuffle.
+SCANNED_BYTES = 16 << 20
+SCANNED = "spark.sql.files.maxPartitionBytes"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -64,14 +67,16 @@ def _size(setting: str) -> int:
 def partitions_by_size(*inputs: DataFrame) -> Iterator[None]:
     """Within it, what runs shuffles into more partitions the larger the files of ``inputs`` are.
 
-    Spark may join small partitions, but only up to ``JOINED_BYTES``.  So the memory of
-    a task does not grow with the tables.  The session's own number of partitions is
-    the least and its own size of joined ones the most, and both hold again afterwards.
+    Spark may join small partitions, but only up to ``JOINED_BYTES``, and a task scans
+    ``SCANNED_BYTES`` at most.  So the memory of a task does not grow with the tables.
+    The session's own number of partitions is the least and its own sizes are the most,
+    and all hold again afterwards.
     """
     conf = inputs[0].sparkSession.conf
-    usual = {name: conf.get(name) for name in (PARTITIONS, JOINED)}
+    usual = {name: conf.get(name) for name in (PARTITIONS, JOINED, SCANNED)}
     conf.set(PARTITIONS, str(max(int(usual[PARTITIONS]), sum(map(stored_bytes, inputs)) // PARTITION_BYTES)))
     conf.set(JOINED, str(min(_size(usual[JOINED]), JOINED_BYTES)))
+    conf.set(SCANNED, str(min(_size(usual[SCANNED]), SCANNED_BYTES)))
     try:
         yield
     finally:

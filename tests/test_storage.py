@@ -25,3 +25,11 @@ def test_small_partitions_are_joined_only_up_to_a_fixed_size(spark):
         assert int(spark.conf.get(storage.JOINED)) == storage.JOINED_BYTES
     assert spark.conf.get(storage.JOINED) == usual
     assert [storage._size(s) for s in ("67108864b", "64MB", "16k", "7")] == [64 << 20, 64 << 20, 16 << 10, 7]
+
+
+def test_one_task_scans_only_a_fixed_size(spark):
+    usual = spark.conf.get(storage.SCANNED)
+    stored = storage.materialize(spark.range(10), "numbers")
+    with storage.partitions_by_size(stored):
+        assert storage._size(spark.conf.get(storage.SCANNED)) == storage.SCANNED_BYTES < storage._size(usual)
+    assert spark.conf.get(storage.SCANNED) == usual
