@@ -37,27 +37,45 @@ def race_entries(qualifying: DataFrame) -> DataFrame:
     return rows.join(gaps, RESULT_KEY)
 
 
+def history_entries(results: DataFrame, qualifying: DataFrame) -> DataFrame:
+    """One row per race and driver of either table, with what is known of its race and of its team there.
+
+    ``qualified``, ``gap`` (to pole) and ``constructor_id`` are the best and first of
+    repeated qualifying rows; ``run`` tells whether the race has results, ``middle`` is the middle of its
+    field, and ``places`` sums the team's ``placed`` finishers, marked once per team by ``of_team``.
+    Both tables are shuffled by race together, which serves all of this.
+    """
+    finished = results.select(*RESULT_KEY, F.col("constructor_id").alias("team"), F.col("position").alias("place"), F.lit(True).alias("ran"))
+    timed = qualifying.select(*RESULT_KEY, "constructor_id", "position", "q1", "q2", "q3")
+    rows = timing.gap_to_pole(timed.unionByName(finished, True), ["constructor_id", "position", "team", "place", "ran"])
+    named = " and ".join(f"{c} is not null" for c in RESULT_KEY)
+    rows = rows.where(f"ran or ({named})").groupBy(*RESULT_KEY).agg(
+        F.min("position").alias("qualified"), F.coalesce(F.max("team"), F.min("constructor_id")).alias("constructor_id"),
+        F.min("gap_to_pole").alias("gap"), F.max("place").alias("place"), F.coalesce(F.max("ran"), F.lit(False)).alias("ran"),
+    )
+    field, team = Window.partitionBy(*RACE_KEY), Window.partitionBy(*RACE_KEY, "constructor_id")
+    return rows.withColumns({
+        "of_team": F.row_number().over(team.orderBy("driver_id")) == 1, "places": F.sum("place").over(team), "placed": F.count("place").over(team),
+        "middle": (F.count(F.lit(1)).over(field) + 1) / 2, "run": F.max("ran").over(field),
+    })
+
+
 def starts(results: DataFrame, qualifying: DataFrame) -> DataFrame:
     """Every entry of a race with its inputs and, if the race was run, its place ``y``.
 
     History is taken in order of season, round and series.  A team's recent
     places are summed per race first, so that a team with many entries stays small.
+    The entries are written once, as the histories of drivers and of teams both read them.
     """
-    entries = race_entries(qualifying)
-    finished = results.select(*RESULT_KEY, F.col("constructor_id").alias("team"), F.col("position").alias("place"), F.lit(True).alias("ran"))
-    rows = finished.join(entries, RESULT_KEY, "full")
-    rows = rows.withColumns({"constructor_id": F.coalesce("team", "constructor_id"), "ran": F.coalesce("ran", F.lit(False))})
+    rows = materialize(history_entries(results, qualifying), "entries")
+    before = Window.partitionBy("constructor_id").orderBy(*HISTORY_ORDER).rowsBetween(-RECENT, -1)
+    team = F.sum("places").over(before) / F.nullif(F.sum("placed").over(before), F.lit(0))
+    teams = rows.where("of_team").select("constructor_id", *RACE_KEY, team.alias("team_recent"))
     earlier = history().rowsBetween(-RECENT, -1)
-    rows = rows.withColumns({
+    rows = rows.drop("of_team", "places", "placed").withColumns({
         "driver_recent": F.avg("place").over(earlier), "driver_last": F.last("place", ignorenulls=True).over(earlier),
     })
-    per_race = rows.groupBy("constructor_id", *RACE_KEY).agg(F.sum("place").alias("places"), F.count("place").alias("placed"))
-    before = Window.partitionBy("constructor_id").orderBy(*HISTORY_ORDER).rowsBetween(-RECENT, -1)
-    team = F.sum("places").over(before) / F.nullif(F.sum("placed").over(before), F.lit(0))
-    rows = rows.join(per_race.select("constructor_id", *RACE_KEY, team.alias("team_recent")), ["constructor_id", *RACE_KEY], "left")
-    field = Window.partitionBy(*RACE_KEY)
-    middle = (F.count(F.lit(1)).over(field) + 1) / 2
-    entered = rows.withColumns({"middle": middle, "run": F.max("ran").over(field)}).where("qualified is not null or gap is not null or not ran")
+    entered = rows.where("qualified is not null or gap is not null or not ran").join(teams, ["constructor_id", *RACE_KEY], "left")
     grid = F.coalesce("qualified", "team_recent", "middle")
     return entered.select(
         *RESULT_KEY, "run", F.col("place").alias("y"), grid.cast("double").alias("grid_place"),

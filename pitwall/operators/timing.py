@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,20 +12,20 @@ from pitwall.functions.text import lap_label
 from pitwall.operators.cleaning import CURRENT_RESULTS_CTE
 
 
-def qualifying_times(qualifying: DataFrame) -> DataFrame:
-    """Q1-Q3 times in seconds and each qualifier's best (NULL-skipping minimum)."""
+def qualifying_times(qualifying: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Q1-Q3 times in seconds and each qualifier's best (NULL-skipping minimum); columns ``keep`` stay."""
     secs = {f"{q}_seconds": parse_time_seconds(F.col(q)) for q in ("q1", "q2", "q3")}
-    df = qualifying.select("series", "season", "round", "driver_id", *[c.alias(n) for n, c in secs.items()])
+    df = qualifying.select("series", "season", "round", "driver_id", *keep, *[c.alias(n) for n, c in secs.items()])
     return df.withColumn("best_qual_time", F.least("q1_seconds", "q2_seconds", "q3_seconds"))
 
 
-def gap_to_pole(qualifying: DataFrame) -> DataFrame:
-    """Each qualifier's gap to the race's pole time, whoever set it; no imputation."""
-    best = qualifying_times(qualifying)
+def gap_to_pole(qualifying: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each qualifier's gap to the race's pole time, whoever set it; no imputation.  Columns ``keep`` stay."""
+    best = qualifying_times(qualifying, keep)
     pole = F.min("best_qual_time").over(Window.partitionBy("series", "season", "round"))
     return best.select(
         "series", "season", "round", "driver_id", "best_qual_time",
-        pole.alias("pole_time"), (F.col("best_qual_time") - pole).alias("gap_to_pole"),
+        pole.alias("pole_time"), (F.col("best_qual_time") - pole).alias("gap_to_pole"), *keep,
     )
 
 

@@ -69,6 +69,23 @@ def test_order_without_history(spark):
     assert found == {"b": (1, 1.0), "a": (2, 2.0), "c": (3, 2.0)}
 
 
+def test_entries_of_past_and_coming_races(spark):
+    """Repeated qualifying counts once, and a driver without a name counts only for the pole."""
+    names = "series string, season int, round int, driver_id string, constructor_id string"
+    qualifying = spark.createDataFrame([
+        ("s", 2024, 1, "a", "t", 2, "1:21.0", None, None), ("s", 2024, 1, "a", "t", 1, "1:22.0", None, None),
+        ("s", 2024, 1, None, "t", 3, "1:20.0", None, None), ("s", 2024, 2, "b", "u", None, None, None, None),
+    ], f"{names}, position int, q1 string, q2 string, q3 string")
+    results = spark.createDataFrame([("s", 2024, 1, "a", "v", 3.0), ("s", 2024, 1, "b", "v", None)], f"{names}, position double")
+    columns = ["round", "driver_id", "constructor_id", "qualified", "gap", "place", "ran", "places", "placed", "middle", "run"]
+    assert_same_rows(race_order.history_entries(results, qualifying).select(*columns).collect(), [
+        (1, "a", "v", 1, 1.0, 3.0, True, 3.0, 1, 1.5, True), (1, "b", "v", None, None, None, True, 3.0, 1, 1.5, True),
+        (2, "b", "u", None, None, None, False, None, 0, 1.0, False),
+    ])
+    shuffles = race_order.history_entries(results, qualifying)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles == 1
+
+
 def test_title_shares_match_all_ways_a_season_can_end():
     scores = np.array([[10.0, 6.0, 0.0, 0.0], [0.0, 10.0, 6.0, 0.0], [6.0, 0.0, 10.0, 0.0]])
     wins = np.zeros(4)
